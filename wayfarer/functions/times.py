@@ -32,27 +32,28 @@ def parse_utc_time(text: str | Column) -> Column:
     NULL is returned for anything that is not exactly that layout or that
     does not name a real calendar date and time (month 13, 30 February,
     second 60, year 0 and so on). No error is raised under ANSI mode.
+
+    The layout is checked with one anchored regular expression; the value is
+    then parsed by Spark's strict datetime parser with an explicit ``+0000``
+    offset appended, so the session time zone plays no part, and turned back
+    into a wall time by adding its epoch seconds to 1970-01-01 00:00:00. The
+    whole expression is a single parse per row, which keeps it cheap even
+    where Spark evaluates it inside a filter without common-subexpression
+    elimination.
     """
     s = _col(text)
-    parts = F.split(s, "[- :]")
-    year, month, day = (F.get(parts, i).try_cast("int") for i in range(3))
-    hour, minute, second = (F.get(parts, i).try_cast("int") for i in range(3, 6))
-    in_range = (
-        (year >= 1)
-        & month.between(1, 12)
-        & (day >= 1)
-        & hour.between(0, 23)
-        & minute.between(0, 59)
-        & second.between(0, 59)
-    )
-    ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    return F.when(s.rlike(UTC_TIME_PATTERN) & in_range, ts)
+    instant = F.try_to_timestamp(F.concat(s, F.lit(" +0000")), F.lit("yyyy-M-d H:m:s Z"))
+    wall = F.timestamp_add("SECOND", F.unix_seconds(instant), _epoch_ntz())
+    return F.when(s.rlike(UTC_TIME_PATTERN) & ~s.startswith("0000"), wall)
+
+
+def _epoch_ntz() -> Column:
+    return F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
 
 
 def epoch_seconds(ts_ntz: str | Column) -> Column:
     """Whole seconds from 1970-01-01 00:00:00 to a ``timestamp_ntz`` value."""
-    epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    return F.timestamp_diff("SECOND", epoch, _col(ts_ntz))
+    return F.timestamp_diff("SECOND", _epoch_ntz(), _col(ts_ntz))
 
 
 def shift_minutes(ts_ntz: str | Column, minutes: str | Column) -> Column:

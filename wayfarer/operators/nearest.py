@@ -118,7 +118,8 @@ def build_city_index(spark: SparkSession, cities: DataFrame) -> DataFrame:
     reach = F.least(F.lit(math.pi), best_angle + (2 * CELL_RADIUS_RAD + SLACK_KM / EARTH_RADIUS_KM))
     bounds = best.select("cell", F.cos(reach).alias("min_dot"))
     near = pairs.join(F.broadcast(bounds), "cell").where(F.col("dot") >= F.col("min_dot"))
-    return near.groupBy("cell").agg(F.collect_list("c").alias("candidates"))
+    # Sorted by (city, country): on equal distance the earlier position wins.
+    return near.groupBy("cell").agg(F.array_sort(F.collect_list("c")).alias("candidates"))
 
 
 def _index_for_join(spark: SparkSession, cities: DataFrame) -> DataFrame:
@@ -133,30 +134,28 @@ def _index_for_join(spark: SparkSession, cities: DataFrame) -> DataFrame:
 
 
 def _best(lat: str, lon: str) -> Column:
-    """Least ``struct(distance_km, city, country, country_code)`` over a row's candidates.
-
-    Struct order applies the tie rule: equal distances go to the smaller
-    city, then country. Each candidate carries its latitude and longitude in
-    radians and the cosine of its latitude, and the point's own terms are
-    computed once per row; the arithmetic is the same as
-    :func:`wayfarer.functions.geo.haversine_km`, term for term. Candidate
-    lists hold about five cities, so the higher-order function stays cheap.
+    """``struct(distance_km, pos)`` of the nearest candidate of a row.
+
+    Candidates are sorted by (city, country), so taking the least
+    ``(distance, position)`` pair applies the tie rule: equal distances go to
+    the smaller city, then country. Each candidate carries its latitude and
+    longitude in radians and the cosine of its latitude, and the point's own
+    terms are computed once per row; the arithmetic is the same as
+    :func:`wayfarer.functions.geo.haversine_km`, term for term (the clamp
+    uses ``least``, which is safe here because the term is never NULL).
+    Candidate lists hold about five cities, so the higher-order function
+    stays cheap.
     """
     p1 = F.radians(F.col(lat))
     l1 = F.radians(F.col(lon))
     cos_p1 = F.cos(p1)
 
-    def measured(c: Column) -> Column:
+    def measured(c: Column, i: Column) -> Column:
         s_lat = F.sin((c["rlat"] - p1) / 2)
         s_lon = F.sin((c["rlon"] - l1) / 2)
         a = s_lat * s_lat + cos_p1 * c["cos_rlat"] * (s_lon * s_lon)
-        km = F.asin(F.sqrt(F.when(a > 1.0, F.lit(1.0)).otherwise(a))) * (2 * EARTH_RADIUS_KM)
-        return F.struct(
-            km.alias("distance_km"),
-            c["city"].alias("city"),
-            c["country"].alias("country"),
-            c["country_code"].alias("country_code"),
-        )
+        km = F.asin(F.sqrt(F.least(a, F.lit(1.0)))) * (2 * EARTH_RADIUS_KM)
+        return F.struct(km.alias("distance_km"), i.alias("pos"))
 
     return F.array_min(F.transform("candidates", measured))
 
@@ -177,12 +176,13 @@ def assign_nearest_city(
     index = _index_for_join(spark, cities)
     tagged = points.withColumn("_cell", F.when(valid_point(lat, lon), point_cell(lat, lon)))
     joined = tagged.join(index, tagged["_cell"] == index["cell"], "left" if keep_invalid else "inner")
-    chosen = joined.select(*[tagged[c] for c in points.columns], _best(lat, lon).alias("_best"))
+    chosen = joined.select(*[tagged[c] for c in points.columns], "candidates", _best(lat, lon).alias("_best"))
+    city = F.get(F.col("candidates"), F.col("_best.pos"))
     return chosen.select(
         *points.columns,
-        F.col("_best.city").alias("city"),
-        F.col("_best.country").alias("country"),
-        F.col("_best.country_code").alias("country_code"),
+        city["city"].alias("city"),
+        city["country"].alias("country"),
+        city["country_code"].alias("country_code"),
         F.col("_best.distance_km").alias("distance_km"),
     )
 
