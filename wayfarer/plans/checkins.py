@@ -162,3 +162,34 @@ def local_weekday_hour_activity(spark: SparkSession, data_dir: str) -> DataFrame
     return df.groupBy("weekday", "local_hour").agg(
         F.count_distinct("checkin_id").alias("n_checkins"), F.count_distinct("user_id").alias("n_users")
     )
+
+
+# Relative standard deviation asked of approximate distinct counts; with it,
+# HyperLogLog++ (2^15 registers, about 0.6% standard error) stays inside a
+# 2% error with a wide margin.
+APPROX_RSD = 0.007
+
+
+def approx_dataset_profile(spark: SparkSession, data_dir: str, rsd: float = APPROX_RSD) -> DataFrame:
+    """The five profile counts as HyperLogLog++ estimates.
+
+    Each estimate is a fixed-size sketch merged across tasks, so memory and
+    shuffle volume do not grow with the number of distinct values.
+    """
+    c = load_checkins(spark, data_dir).agg(
+        F.approx_count_distinct("user_id", rsd).alias("n_users"),
+        F.approx_count_distinct("checkin_id", rsd).alias("n_checkins"),
+        F.approx_count_distinct("session_id", rsd).alias("n_sessions"),
+    )
+    t = load_cities(spark, data_dir).agg(
+        F.approx_count_distinct("country", rsd).alias("n_countries"),
+        F.approx_count_distinct(F.struct("city", "country"), rsd).alias("n_cities"),
+    )
+    both = c.unionByName(t, allowMissingColumns=True)
+    return both.agg(*[F.max(n).alias(n) for n in PROFILE_COLUMNS])
+
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str, rsd: float = APPROX_RSD) -> DataFrame:
+    """Estimated distinct users per UTC day of a valid time."""
+    df = _valid_times(spark, data_dir).withColumn("day", F.to_date("utc_ts"))
+    return df.groupBy("day").agg(F.approx_count_distinct("user_id", rsd).alias("n_users"))

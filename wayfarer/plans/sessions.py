@@ -229,3 +229,22 @@ def user_radius_of_gyration(spark: SparkSession, data_dir: str) -> DataFrame:
     return centre.join(sq, "user_id").select(
         "user_id", "n_points", "centre_lat", "centre_lon", F.sqrt("_ms").alias("radius_km")
     )
+
+
+# Rank accuracy of the percentile sketch: the returned value's rank is within
+# n / QUANTILE_ACCURACY of the exact rank.
+QUANTILE_ACCURACY = 10_000
+
+
+def session_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact count and approximate 50th, 90th and 99th percentile of session path length.
+
+    ``percentile_approx`` keeps a mergeable quantile summary per task, so the
+    sessions are never sorted globally; each returned value is the length of
+    a real session.
+    """
+    q = F.percentile_approx("distance_km", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    g = session_distance(spark, data_dir).agg(F.count(F.lit(1)).alias("n_sessions"), q.alias("_q"))
+    return g.select(
+        "n_sessions", F.col("_q")[0].alias("p50_km"), F.col("_q")[1].alias("p90_km"), F.col("_q")[2].alias("p99_km")
+    )
