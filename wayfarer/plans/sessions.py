@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.geo import haversine_km, valid_point
 from wayfarer.operators.nearest import assign_nearest_city
+from wayfarer.operators.ranking import stationary_rank
 from wayfarer.operators.paths import (
     ORDER_KEY,
     path_stats,
@@ -248,3 +249,17 @@ def session_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.select(
         "n_sessions", F.col("_q")[0].alias("p50_km"), F.col("_q")[1].alias("p90_km"), F.col("_q")[2].alias("p99_km")
     )
+
+
+def city_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stationary visiting rate of each city of the movement network.
+
+    Nodes are the cities of :func:`city_transition_flows`; a damped random
+    walk (damping 0.85, uniform restart, dangling cities restarting
+    uniformly) moves along flows in proportion to their move counts.
+    """
+    flows = city_transition_flows(spark, data_dir)
+    ranked = stationary_rank(
+        flows, ["from_city", "from_country"], ["to_city", "to_country"], "n_moves"
+    )
+    return ranked.select(F.col("to_city").alias("city"), F.col("to_country").alias("country"), "rank")
