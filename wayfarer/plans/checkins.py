@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.times import format_wall_time, shift_minutes, weekday_name
 from wayfarer.operators.paths import with_utc_time
+from wayfarer.sources.sinks import write_table
 from wayfarer.sources.tables import CHECKIN_COLUMNS, load_checkins, load_cities
 
 PROFILE_COLUMNS = ["n_users", "n_checkins", "n_sessions", "n_countries", "n_cities"]
@@ -108,9 +109,18 @@ def dedup_checkins(checkins: DataFrame) -> DataFrame:
     )
 
 
-def checkin_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deduplicated check-in table (see :func:`dedup_checkins`)."""
-    return dedup_checkins(load_checkins(spark, data_dir))
+def checkin_dedup(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """The deduplicated check-in table (see :func:`dedup_checkins`).
+
+    With ``output_path`` the table is also written there as Parquet (failing
+    if the path exists) and the returned DataFrame reads it back, so later
+    steps start from the written table rather than recomputing it.
+    """
+    deduped = dedup_checkins(load_checkins(spark, data_dir))
+    if output_path is None:
+        return deduped
+    write_table(deduped, output_path)
+    return spark.read.parquet(output_path)
 
 
 def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
