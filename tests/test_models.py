@@ -69,3 +69,59 @@ def test_polarity_model_beats_the_majority_label(spark, data_root):
     s = tweet_sentiment(load_tweets(spark, d), build_lexicon(pos, neg), []).where(F.col("score") != 0)
     share_pos = s.where(F.col("score") > 0).count() / s.count()
     assert accuracy > max(share_pos, 1 - share_pos)
+
+
+def _brute_components(spark, rows):
+    from wayfarer.functions.geo import haversine_km
+
+    a, b = rows.alias("a"), rows.alias("b")
+    pairs = (
+        a.join(b, (F.col("a.user_id") < F.col("b.user_id")) & (F.abs(F.col("a.utc_s") - F.col("b.utc_s")) <= 3600))
+        .where(haversine_km("a.lat", "a.lon", "b.lat", "b.lon") <= 0.1)
+        .select("a.user_id", "b.user_id")
+        .distinct()
+        .collect()
+    )
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for x, y in pairs:
+        rx, ry = find(x), find(y)
+        if rx != ry:
+            parent[max(rx, ry)] = min(rx, ry)
+    groups = {}
+    for x in list(parent):
+        groups.setdefault(find(x), []).append(x)
+    return {x: (min(m), len(m)) for m in groups.values() for x in m}
+
+
+def test_colocated_components_equal_brute_force(spark, odd_dir):
+    from wayfarer.plans import sessions
+
+    got = {r.user_id: (r.component_id, r.n_users) for r in sessions.colocated_user_components(spark, odd_dir).collect()}
+    rows = sessions._usable(spark, odd_dir).select("user_id", "utc_s", "lat", "lon")
+    assert got == _brute_components(spark, rows)
+
+
+def test_colocation_links_across_midnight_and_nearby_points(spark):
+    from wayfarer.operators.colocation import connected_components, user_links
+
+    day = 86_400 * 20000
+    # Made-up rows: users 1-2 meet across midnight (50 min apart), 3-4 miss by 61 minutes,
+    # 5-6 stand 90 m apart, 7-8 stand 110 m apart; many repeats of user 9 at one busy point with 10.
+    rows = [
+        (1, day - 1800, 10.0, 20.0), (2, day + 1200, 10.0, 20.0),
+        (3, day, 11.0, 20.0), (4, day + 3660, 11.0, 20.0),
+        (5, day, 12.0, 20.0), (6, day + 10, 12.0 + 0.09 / 111.195, 20.0),
+        (7, day, 13.0, 20.0), (8, day + 10, 13.0 + 0.11 / 111.195, 20.0),
+    ] + [(9, day + 60 * i, 14.0, 179.9999) for i in range(500)] + [(10, day + 60 * 499 + 3600, 14.0, -179.99995)]
+    df = spark.createDataFrame(rows, "user_id long, utc_s long, lat double, lon double").withColumn(
+        "rid", F.monotonically_increasing_id()
+    )
+    comps = {r.user_id: r.component_id for r in connected_components(user_links(df, 0.1, 3600)).collect()}
+    assert comps == {1: 1, 2: 1, 5: 5, 6: 5, 9: 9, 10: 9}

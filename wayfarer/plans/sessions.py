@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.geo import haversine_km, valid_point
 from wayfarer.operators.nearest import assign_nearest_city
+from wayfarer.operators.colocation import connected_components, user_links
 from wayfarer.operators.ranking import stationary_rank
 from wayfarer.operators.paths import (
     ORDER_KEY,
@@ -263,3 +264,22 @@ def city_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
         flows, ["from_city", "from_country"], ["to_city", "to_country"], "n_moves"
     )
     return ranked.select(F.col("to_city").alias("city"), F.col("to_country").alias("country"), "rank")
+
+
+COLOCATED_KM = 0.1
+COLOCATED_SECONDS = 3600
+
+
+def colocated_user_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of users linked by usable rows within 0.1 km and one hour of each other.
+
+    One row per user with at least one link; ``component_id`` is the
+    smallest user id of the component and ``n_users`` its size.
+    """
+    usable = _usable(spark, data_dir).select(
+        "user_id", "utc_s", "lat", "lon", F.monotonically_increasing_id().alias("rid")
+    )
+    links = user_links(usable, COLOCATED_KM, COLOCATED_SECONDS)
+    comps = connected_components(links)
+    sizes = comps.groupBy("component_id").agg(F.count(F.lit(1)).alias("n_users"))
+    return comps.join(sizes, "component_id").select("user_id", "component_id", "n_users")
