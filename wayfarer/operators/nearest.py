@@ -33,11 +33,10 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.geo import EARTH_RADIUS_KM, haversine_km, valid_point
 
-GRID_DEG = 2
-LAT_CELLS = 180 // GRID_DEG
-LON_CELLS = 360 // GRID_DEG
-N_CELLS = LAT_CELLS * LON_CELLS
-CELL_RADIUS_RAD = math.radians(GRID_DEG)
+# The index is built in two levels: coarse cells check every city, fine cells
+# check only their coarse cell's candidates. Both sizes divide 90 and 180.
+COARSE_GRID_DEG = 6
+GRID_DEG = 1
 SLACK_KM = 1.0
 
 # Upper bounds that keep the city list and the index small enough to ship to
@@ -46,13 +45,13 @@ MAX_CITIES = 50_000
 MAX_BROADCAST_CANDIDATES = 5_000_000
 
 
-def point_cell(lat: str | Column = "lat", lon: str | Column = "lon") -> Column:
+def point_cell(lat: str | Column = "lat", lon: str | Column = "lon", grid_deg: int = GRID_DEG) -> Column:
     """Grid cell id of a valid point; latitude 90 and longitude 180 fall in the last cell."""
     la = F.col(lat) if isinstance(lat, str) else lat
     lo = F.col(lon) if isinstance(lon, str) else lon
-    row = F.least(F.floor(la / GRID_DEG), F.lit(90 // GRID_DEG - 1)) + 90 // GRID_DEG
-    col = F.least(F.floor(lo / GRID_DEG), F.lit(180 // GRID_DEG - 1)) + 180 // GRID_DEG
-    return (row * LON_CELLS + col).cast("int")
+    row = F.least(F.floor(la / grid_deg), F.lit(90 // grid_deg - 1)) + 90 // grid_deg
+    col = F.least(F.floor(lo / grid_deg), F.lit(180 // grid_deg - 1)) + 180 // grid_deg
+    return (row * (360 // grid_deg) + col).cast("int")
 
 
 def valid_cities(cities: DataFrame) -> DataFrame:
@@ -82,15 +81,46 @@ def _unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     return F.cos(p) * F.cos(l), F.cos(p) * F.sin(l), F.sin(p)
 
 
+def _grid_cells(spark: SparkSession, grid_deg: int) -> DataFrame:
+    """``cell, clat, clon, x, y, z``: every cell of a grid with its centre and unit vector."""
+    lon_cells = 360 // grid_deg
+    clat = (F.floor(F.col("id") / lon_cells) - 90 // grid_deg) * grid_deg + grid_deg / 2
+    clon = (F.col("id") % lon_cells - 180 // grid_deg) * grid_deg + grid_deg / 2
+    x, y, z = _unit_vector(clat, clon)
+    return spark.range((180 // grid_deg) * lon_cells).select(
+        F.col("id").cast("int").alias("cell"), clat.alias("clat"), clon.alias("clon"), x.alias("x"), y.alias("y"), z.alias("z")
+    )
+
+
+def _keep_possible(pairs: DataFrame, grid_deg: int) -> DataFrame:
+    """From ``cell, c, dot`` pairs, the sorted candidates per cell that can be nearest in it.
+
+    A cell's points lie within ``rho = radians(grid_deg)`` of its centre, so
+    a city farther from the centre than the nearest one plus ``2 rho`` (plus
+    slack for rounding) is never nearest inside the cell.
+    """
+    best = pairs.groupBy("cell").agg(F.max("dot").alias("best_dot"))
+    best_angle = F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("best_dot"))))
+    reach = F.least(F.lit(math.pi), best_angle + (2 * math.radians(grid_deg) + SLACK_KM / EARTH_RADIUS_KM))
+    bounds = best.select("cell", F.cos(reach).alias("min_dot"))
+    near = pairs.join(F.broadcast(bounds), "cell").where(F.col("dot") >= F.col("min_dot"))
+    # Sorted by (city, country): on equal distance the earlier position wins.
+    return near.groupBy("cell").agg(F.array_sort(F.collect_list("c")).alias("candidates"))
+
+
+def _dot(c: Column) -> Column:
+    return F.col("x") * c["kx"] + F.col("y") * c["ky"] + F.col("z") * c["kz"]
+
+
 def build_city_index(spark: SparkSession, cities: DataFrame) -> DataFrame:
-    """One row per grid cell: ``cell`` and ``candidates``, the cities that can be nearest there.
-
-    Two passes over the (cell x city) pairs: the first finds each cell
-    centre's largest dot product (its nearest city), the second keeps the
-    cities within ``2 * rho`` plus slack of that angle. The pairs come from a
-    broadcast nested-loop join of the cell range with the checked city list,
-    so every cell's pairs stay in the task that made them and both
-    aggregations combine map-side before their (cell-sized) shuffles.
+    """One row per fine grid cell: ``cell`` and ``candidates``, the cities that can be nearest there.
+
+    Coarse cells are paired with every city of the checked, broadcast city
+    list (a nested-loop join whose pairs stay in the task that made them);
+    each fine cell is then paired only with the candidates of the coarse cell
+    holding its centre, a superset of the cities that can be nearest in the
+    fine cell. Angles are compared through dot products of unit vectors.
+    Both aggregations combine map-side before their cell-sized shuffles.
     """
     kx, ky, kz = _unit_vector(F.col("lat"), F.col("lon"))
     city = _checked_cities(cities).select(
@@ -101,25 +131,18 @@ def build_city_index(spark: SparkSession, cities: DataFrame) -> DataFrame:
             F.radians("lat").alias("rlat"),
             F.radians("lon").alias("rlon"),
             F.cos(F.radians("lat")).alias("cos_rlat"),
-        ).alias("c"),
-        kx.alias("kx"),
-        ky.alias("ky"),
-        kz.alias("kz"),
+            kx.alias("kx"),
+            ky.alias("ky"),
+            kz.alias("kz"),
+        ).alias("c")
     )
-    centre_lat = (F.floor(F.col("id") / LON_CELLS) - 90 // GRID_DEG) * GRID_DEG + GRID_DEG / 2
-    centre_lon = (F.col("id") % LON_CELLS - 180 // GRID_DEG) * GRID_DEG + GRID_DEG / 2
-    x, y, z = _unit_vector(centre_lat, centre_lon)
-    cells = spark.range(N_CELLS).select(F.col("id").cast("int").alias("cell"), x.alias("x"), y.alias("y"), z.alias("z"))
-    dot = F.col("x") * F.col("kx") + F.col("y") * F.col("ky") + F.col("z") * F.col("kz")
-    pairs = cells.crossJoin(city).select("cell", "c", dot.alias("dot"))
-    best = pairs.groupBy("cell").agg(F.max("dot").alias("best_dot"))
-    # Least admissible dot product: cos(angle of the best city + 2 rho + slack), capped at pi.
-    best_angle = F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("best_dot"))))
-    reach = F.least(F.lit(math.pi), best_angle + (2 * CELL_RADIUS_RAD + SLACK_KM / EARTH_RADIUS_KM))
-    bounds = best.select("cell", F.cos(reach).alias("min_dot"))
-    near = pairs.join(F.broadcast(bounds), "cell").where(F.col("dot") >= F.col("min_dot"))
-    # Sorted by (city, country): on equal distance the earlier position wins.
-    return near.groupBy("cell").agg(F.array_sort(F.collect_list("c")).alias("candidates"))
+    coarse_cells = _grid_cells(spark, COARSE_GRID_DEG)
+    coarse = _keep_possible(coarse_cells.crossJoin(city).select("cell", "c", _dot(F.col("c")).alias("dot")), COARSE_GRID_DEG)
+    fine_cells = _grid_cells(spark, GRID_DEG).withColumn("parent", point_cell("clat", "clon", COARSE_GRID_DEG))
+    fine_pairs = fine_cells.join(F.broadcast(coarse.withColumnRenamed("cell", "parent")), "parent").select(
+        "cell", "x", "y", "z", F.explode("candidates").alias("c")
+    )
+    return _keep_possible(fine_pairs.select("cell", "c", _dot(F.col("c")).alias("dot")), GRID_DEG)
 
 
 def _index_for_join(spark: SparkSession, cities: DataFrame) -> DataFrame:
@@ -133,31 +156,55 @@ def _index_for_join(spark: SparkSession, cities: DataFrame) -> DataFrame:
     return F.broadcast(index) if total <= MAX_BROADCAST_CANDIDATES else index
 
 
+# Candidate positions measured with generated code; longer lists finish with a
+# higher-order function over the remaining positions.
+WRITTEN_OUT = 6
+
+
+def _candidate_km(c: Column, p1: Column, l1: Column, cos_p1: Column) -> Column:
+    """Haversine km from the row's point to candidate ``c``, as :func:`haversine_km` computes it.
+
+    Each candidate carries its latitude and longitude in radians and the
+    cosine of its latitude, and the point's own terms are computed once per
+    row. The clamp uses ``least``, which is safe here because the term is
+    never NULL for a present candidate.
+    """
+    s_lat = F.sin((c["rlat"] - p1) / 2)
+    s_lon = F.sin((c["rlon"] - l1) / 2)
+    a = s_lat * s_lat + cos_p1 * c["cos_rlat"] * (s_lon * s_lon)
+    return F.asin(F.sqrt(F.least(a, F.lit(1.0)))) * (2 * EARTH_RADIUS_KM)
+
+
 def _best(lat: str, lon: str) -> Column:
     """``struct(distance_km, pos)`` of the nearest candidate of a row.
 
-    Candidates are sorted by (city, country), so taking the least
-    ``(distance, position)`` pair applies the tie rule: equal distances go to
-    the smaller city, then country. Each candidate carries its latitude and
-    longitude in radians and the cosine of its latitude, and the point's own
-    terms are computed once per row; the arithmetic is the same as
-    :func:`wayfarer.functions.geo.haversine_km`, term for term (the clamp
-    uses ``least``, which is safe here because the term is never NULL).
-    Candidate lists hold about five cities, so the higher-order function
-    stays cheap.
+    Candidates are sorted by (city, country), so the least distance at the
+    first position where it occurs applies the tie rule: equal distances go
+    to the smaller city, then country. The first ``WRITTEN_OUT`` positions
+    (most lists are shorter) are written out as plain column arithmetic, so
+    they compile to generated code; only rows with longer lists evaluate a
+    higher-order function over the rest, and a later position wins only when
+    strictly nearer.
     """
     p1 = F.radians(F.col(lat))
     l1 = F.radians(F.col(lon))
     cos_p1 = F.cos(p1)
-
-    def measured(c: Column, i: Column) -> Column:
-        s_lat = F.sin((c["rlat"] - p1) / 2)
-        s_lon = F.sin((c["rlon"] - l1) / 2)
-        a = s_lat * s_lat + cos_p1 * c["cos_rlat"] * (s_lon * s_lon)
-        km = F.asin(F.sqrt(F.least(a, F.lit(1.0)))) * (2 * EARTH_RADIUS_KM)
-        return F.struct(km.alias("distance_km"), i.alias("pos"))
-
-    return F.array_min(F.transform("candidates", measured))
+    cands = F.col("candidates")
+    n = F.size(cands)
+    kms = [F.when(n > i, _candidate_km(F.get(cands, i), p1, l1, cos_p1)) for i in range(WRITTEN_OUT)]
+    head_km = F.least(*kms)
+    head_pos = F.when(kms[0] == head_km, F.lit(0))
+    for i in range(1, WRITTEN_OUT):
+        head_pos = head_pos.when(kms[i] == head_km, F.lit(i))
+    head = F.struct(head_km.alias("distance_km"), head_pos.alias("pos"))
+    rest = F.slice(cands, WRITTEN_OUT + 1, F.greatest(n - WRITTEN_OUT, F.lit(1)))
+    tail = F.array_min(
+        F.transform(
+            rest,
+            lambda c, i: F.struct(_candidate_km(c, p1, l1, cos_p1).alias("distance_km"), (i + WRITTEN_OUT).alias("pos")),
+        )
+    )
+    return F.when((n > WRITTEN_OUT) & (tail["distance_km"] < head_km), tail).otherwise(head)
 
 
 def assign_nearest_city(
