@@ -116,7 +116,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         changed = updated.join(labels.withColumnRenamed("label", "old"), "user_id").where(
             F.col("label") != F.col("old")
         ).limit(1).count()
+        labels.unpersist()
         labels = updated
         if changed == 0:
             break
+    edges.unpersist()
     return labels.withColumnRenamed("label", "component_id")

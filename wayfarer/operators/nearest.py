@@ -42,7 +42,7 @@ SLACK_KM = 1.0
 # Upper bounds that keep the city list and the index small enough to ship to
 # every task; beyond them the index is joined with a shuffle instead.
 MAX_CITIES = 50_000
-MAX_BROADCAST_CANDIDATES = 5_000_000
+MAX_BROADCAST_CANDIDATES = 1_000_000
 
 
 def point_cell(lat: str | Column = "lat", lon: str | Column = "lon", grid_deg: int = GRID_DEG) -> Column:
@@ -142,7 +142,10 @@ def build_city_index(spark: SparkSession, cities: DataFrame) -> DataFrame:
     fine_pairs = fine_cells.join(F.broadcast(coarse.withColumnRenamed("cell", "parent")), "parent").select(
         "cell", "x", "y", "z", F.explode("candidates").alias("c")
     )
-    return _keep_possible(fine_pairs.select("cell", "c", _dot(F.col("c")).alias("dot")), GRID_DEG)
+    fine = _keep_possible(fine_pairs.select("cell", "c", _dot(F.col("c")).alias("dot")), GRID_DEG)
+    # Only what the distance computation and the answer need travels with the index.
+    kept = ["city", "country", "country_code", "rlat", "rlon", "cos_rlat"]
+    return fine.select("cell", F.transform("candidates", lambda c: F.struct(*[c[k].alias(k) for k in kept])).alias("candidates"))
 
 
 def _index_for_join(spark: SparkSession, cities: DataFrame) -> DataFrame:

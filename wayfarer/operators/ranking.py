@@ -55,11 +55,22 @@ def stationary_rank(
         spark.range(n).rdd.map(lambda r: MatrixEntry(r[0], 0, base)), n, 1
     ).toBlockMatrix(BLOCK_SIZE, 1).cache()
     for _ in range(SQUARINGS):
-        a = a.add(b.multiply(a)).cache()
-        b = b.multiply(b).cache()
+        next_a = a.add(b.multiply(a)).cache()
+        next_b = b.multiply(b).cache()
+        next_a.blocks.count()
+        next_b.blocks.count()
+        a.blocks.unpersist()
+        b.blocks.unpersist()
+        a, b = next_a, next_b
     start = CoordinateMatrix(spark.range(n).rdd.map(lambda r: MatrixEntry(r[0], 0, 1.0 / n)), n, 1).toBlockMatrix(
         BLOCK_SIZE, 1
     )
     rank = a.add(b.multiply(start)).toCoordinateMatrix().entries.map(lambda e: (int(e.i), float(e.value)))
     ranks = spark.createDataFrame(rank, "_i long, rank double")
-    return nodes.join(ranks, "_i").select(*node_cols, "rank")
+    result = nodes.join(ranks, "_i").select(*node_cols, "rank")
+    result = result.checkpoint() if spark.sparkContext.getCheckpointDir() else result.cache()
+    for cached in (a.blocks, b.blocks):
+        cached.unpersist()
+    nodes.unpersist()
+    edges.unpersist()
+    return result
