@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.functions.text import space_tokens
+from wayfarer.sources.tables import with_table_order
 from wayfarer.functions.times import utc_date_of_ms, utc_hour_of_ms, weekday_name
 
 # Largest lexicon that is shipped to every task; a bigger one is joined with a shuffle.
@@ -82,7 +83,7 @@ def tweet_sentiment(tweets: DataFrame, lexicon: DataFrame, carry: list[str]) ->
     collapses them to one row per tweet before the shuffle.
     """
     keys = ["src_file", "src_row"]
-    toks = scored_tokens(tweets, lexicon, keys + carry)
+    toks = scored_tokens(with_table_order(tweets), lexicon, keys + carry)
     return toks.groupBy(*keys).agg(
         *[F.first(c).alias(c) for c in carry],
         F.coalesce(F.sum("polarity"), F.lit(0)).cast("bigint").alias("score"),

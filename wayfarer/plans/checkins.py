@@ -116,7 +116,7 @@ def checkin_dedup(spark: SparkSession, data_dir: str, output_path: str | None =
     if the path exists) and the returned DataFrame reads it back, so later
     steps start from the written table rather than recomputing it.
     """
-    deduped = dedup_checkins(load_checkins(spark, data_dir))
+    deduped = dedup_checkins(load_checkins(spark, data_dir, table_order=True))
     if output_path is None:
         return deduped
     write_table(deduped, output_path)

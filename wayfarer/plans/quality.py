@@ -70,4 +70,4 @@ def late_arrivals(checkins: DataFrame, late_after_s: int = LATE_AFTER_SECONDS) -
 
 def late_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check-ins that arrive more than an hour behind the latest time already delivered."""
-    return late_arrivals(load_checkins(spark, data_dir))
+    return late_arrivals(load_checkins(spark, data_dir, table_order=True))

@@ -105,13 +105,13 @@ def user_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def tweet_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and hit count of every tweet row, unfiltered."""
     carry = ["created_ms", "screen_name", "place_name", "lang"]
-    s = tweet_sentiment(load_tweets(spark, data_dir), lexicon(spark, data_dir), carry)
+    s = tweet_sentiment(load_tweets(spark, data_dir, table_order=True), lexicon(spark, data_dir), carry)
     return s.select(*carry, "score", "n_hits")
 
 
 def city_mean_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean score per tweet and counts of positive and negative tweets per US city."""
-    per_tweet = tweet_sentiment(us_city_tweets(load_tweets(spark, data_dir)), lexicon(spark, data_dir), ["city"])
+    per_tweet = tweet_sentiment(us_city_tweets(load_tweets(spark, data_dir, table_order=True)), lexicon(spark, data_dir), ["city"])
     g = per_tweet.groupBy("city").agg(
         F.count(F.lit(1)).alias("n_tweets"),
         F.sum("score").cast("bigint").alias("score"),
@@ -137,7 +137,7 @@ def top_lexicon_words_by_city(spark: SparkSession, data_dir: str, k: int = 5) ->
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of tweets per language with at least one non-empty listed token."""
     lex = lexicon(spark, data_dir).where(F.col("word") != "")
-    per_tweet = tweet_sentiment(load_tweets(spark, data_dir), lex, ["lang"])
+    per_tweet = tweet_sentiment(load_tweets(spark, data_dir, table_order=True), lex, ["lang"])
     g = per_tweet.groupBy("lang").agg(
         F.count(F.lit(1)).alias("n_tweets"), F.count(F.when(F.col("n_hits") > 0, 1)).alias("n_hit")
     )

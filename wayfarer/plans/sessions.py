@@ -72,7 +72,7 @@ def longest_sessions_rows(spark: SparkSession, data_dir: str, k: int = TOP_SESSI
     check-ins stream past it with no shuffle of the fact table.
     """
     top = top_sessions_by_distance(spark, data_dir, k).select("session_id", "distance_km", "rank")
-    rows = load_checkins(spark, data_dir)
+    rows = load_checkins(spark, data_dir, table_order=True)
     return rows.join(F.broadcast(top), "session_id").select(
         "session_id", "distance_km", *[c for c in CHECKIN_COLUMNS if c != "session_id"], "rank", "src_file", "src_row"
     )

@@ -1,11 +1,12 @@
 """Readers for the five input tables, with declared schemas and table order.
 
-Every reader applies an explicit schema (no inference) and adds two columns
-that record *table order*: ``src_file`` (the file path) and ``src_row`` (the
-row position inside that file, from Parquet's ``_metadata.row_index``).
-Sorting by ``(src_file, src_row)`` gives "files by name, then row position in
-the file". Both columns are pruned from the scan when a query does not use
-them, so they cost nothing otherwise.
+Every reader applies an explicit schema (no inference). With
+``table_order=True`` it adds two columns that record *table order*:
+``src_file`` (the file path) and ``src_row`` (the row position inside that
+file, from Parquet's ``_metadata.row_index``). Sorting by
+``(src_file, src_row)`` gives "files by name, then row position in the
+file". They are asked for only by jobs that need them, because generating
+row positions slows the Parquet scan.
 """
 
 from __future__ import annotations
@@ -69,8 +70,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _read_parquet(spark: SparkSession, path: str, schema: T.StructType, table_order: bool = False) -> DataFrame:
     df = spark.read.schema(schema).parquet(path)
+    if not table_order:
+        return df.select(*[F.col(f.name) for f in schema.fields])
     return df.select(
         *[F.col(f.name) for f in schema.fields],
         F.col("_metadata.file_path").alias("src_file"),
@@ -89,19 +92,19 @@ def with_table_order(df: DataFrame) -> DataFrame:
     return df.withColumn("src_file", F.lit("")).withColumn("src_row", F.monotonically_increasing_id())
 
 
-def read_checkins(spark: SparkSession, path: str) -> DataFrame:
-    """Check-ins with their declared schema plus table-order columns."""
-    return _read_parquet(spark, path, CHECKIN_SCHEMA)
+def read_checkins(spark: SparkSession, path: str, table_order: bool = False) -> DataFrame:
+    """Check-ins with their declared schema, plus table-order columns on request."""
+    return _read_parquet(spark, path, CHECKIN_SCHEMA, table_order)
 
 
-def read_cities(spark: SparkSession, path: str) -> DataFrame:
+def read_cities(spark: SparkSession, path: str, table_order: bool = False) -> DataFrame:
     """The city list; every row is data (there is no header row)."""
-    return _read_parquet(spark, path, CITY_SCHEMA)
+    return _read_parquet(spark, path, CITY_SCHEMA, table_order)
 
 
-def read_tweets(spark: SparkSession, path: str) -> DataFrame:
-    """Geotagged tweets with their declared schema plus table-order columns."""
-    return _read_parquet(spark, path, TWEET_SCHEMA)
+def read_tweets(spark: SparkSession, path: str, table_order: bool = False) -> DataFrame:
+    """Geotagged tweets with their declared schema, plus table-order columns on request."""
+    return _read_parquet(spark, path, TWEET_SCHEMA, table_order)
 
 
 def read_word_list(spark: SparkSession, path: str) -> DataFrame:
@@ -116,16 +119,16 @@ def read_word_list(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("word"))
 
 
-def load_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_checkins(spark, table_path(data_dir, "checkins"))
+def load_checkins(spark: SparkSession, data_dir: str, table_order: bool = False) -> DataFrame:
+    return read_checkins(spark, table_path(data_dir, "checkins"), table_order)
 
 
 def load_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_cities(spark, table_path(data_dir, "cities"))
 
 
-def load_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_tweets(spark, table_path(data_dir, "tweets"))
+def load_tweets(spark: SparkSession, data_dir: str, table_order: bool = False) -> DataFrame:
+    return read_tweets(spark, table_path(data_dir, "tweets"), table_order)
 
 
 def load_word_lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
