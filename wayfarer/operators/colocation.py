@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from wayfarer.functions.geo import EARTH_RADIUS_KM, haversine_km
 
 BUCKET_SECONDS = 86_400
-MAX_ITERATIONS = 100
 
 
 def _unit(lat: str, lon: str) -> tuple[F.Column, F.Column, F.Column]:
@@ -100,14 +99,15 @@ def user_links(rows: DataFrame, max_km: float, max_s: int) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """``user_id, component_id``: the smallest user id reachable over ``(u, v)`` links.
 
-    Labels spread to the minimum over neighbours until nothing changes; each
+    Labels spread to the minimum over neighbours until nothing changes (at
+    most one round more than the longest shortest path in the graph); each
     round's labels are checkpointed (or cached when no checkpoint directory
     is set), so lineage stays short and a lost executor costs one round.
     """
     spark = links.sparkSession
     edges = links.select("u", "v").unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))).cache()
     labels = edges.select(F.col("u").alias("user_id")).distinct().withColumn("label", F.col("user_id"))
-    for _ in range(MAX_ITERATIONS):
+    while True:
         offers = edges.join(labels.withColumnRenamed("user_id", "v"), "v").groupBy("u").agg(F.min("label").alias("offer"))
         updated = labels.join(offers.withColumnRenamed("u", "user_id"), "user_id", "left").select(
             "user_id", F.least("label", F.coalesce("offer", "label")).alias("label")
