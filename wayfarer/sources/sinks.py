@@ -52,18 +52,22 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
 
 
 def shared_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for intermediate tables under ``spark.checkpoint.dir``.
-
-    The checkpoint folder is the cluster-wide shared location, so tables
-    written here survive the loss of any executor. The name is unique per
-    call; nothing is ever deleted.
+    """A fresh folder for intermediate tables, under the session's shared storage.
+
+    The location is the checkpoint directory the cluster names
+    (``spark.checkpoint.dir``, or one set with ``setCheckpointDir``), else the
+    session's streaming checkpoint location, else its warehouse directory:
+    all three are shared locations on a cluster, so tables written here
+    survive the loss of any executor. The name is unique per call; nothing
+    is ever deleted.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    base = (
+        spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+    )
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder (for example with "
-            "spark.sparkContext.setCheckpointDir) before running jobs that write intermediate tables"
-        )
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_wayfarer_work"
     return f"{base.rstrip('/')}/wayfarer-{name}-{uuid.uuid4().hex[:12]}"
 
 
