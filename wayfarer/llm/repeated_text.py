@@ -14,6 +14,7 @@ from wayfarer.llm.tables import ROW, saved, with_row_ids
 GRAM = 40  # bytes of an anchor
 SHARD_BYTES = 1_000_000  # of text in one suffix array
 SHARD_REGIONS = 500  # regions of one anchor in one shard
+SHARDS_PER_RANGE = 8  # shards whose windows meet in one task for each range of digests
 _LETTERS = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _STEPS = np.random.default_rng(8).integers(1, 1 << 63, 8, dtype=np.uint64) | np.uint64(1)
 
@@ -215,23 +216,30 @@ def _spans(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _search_shards(length: int):
-    """Windows that occur again within their shard; for anchors in several shards also a digest of each other window."""
+    """Windows that occur again within their shard; for anchors in several shards also the digests of its windows."""
 
     def search(table: pa.Table) -> pa.RecordBatch:
         regions = table["region"].to_pylist()
         starts, again = repeated_windows(regions, length)
-        rows = []
-        columns = (table[c].to_pylist() for c in ("row_id", "start", "windows", "copies", "shards"))
-        for region, at, row, start, windows, copies, shards in zip(regions, starts.tolist(), *columns):
+        rows, split = [], {}
+        columns = (table[c].to_pylist() for c in ("anchor", "row_id", "start", "windows", "copies", "shards"))
+        for region, at, anchor, row, start, windows, copies, shards in zip(regions, starts.tolist(), *columns):
             flags = again[at : at + windows]
             if copies == 1:
-                for a, b in zip(*_spans(flags)):
-                    rows.append((row, start + int(a), int(b - a), None))
+                rows += [(row, start + a, b - a, None, None, None, None) for a, b in zip(*(x.tolist() for x in _spans(flags)))]
             if shards > 1:
-                for i in range(windows):
-                    # Of a window that was found already, other shards need to know only that it exists.
+                own = split.setdefault((anchor, -(-shards // SHARDS_PER_RANGE)), {})
+                for i, known in enumerate(flags.tolist()):
+                    # Of a window that is settled already, other shards need to know only that it exists.
                     key = hashlib.blake2b(region[i : i + length], digest_size=16).digest()
-                    rows.append((None if flags[i] or copies > 1 else row, start + i, 1, key))
+                    own[key] = (-1, 0) if known or copies > 1 else (row, start + i)
+        for (anchor, ranges), own in split.items():
+            keys = np.frombuffer(b"".join(own), "S16")
+            places = np.array(list(own.values()), np.int64)
+            part = np.frombuffer(b"".join(own), ">u8")[::2].astype(np.float64) * (ranges / 2**64)
+            for r in np.unique(part.astype(np.int64)).tolist():
+                one = part.astype(np.int64) == r
+                rows.append((None, None, None, anchor, r, keys[one].tobytes(), places[one].tobytes()))
         return _window_batch(rows)
 
     def run(batches):
@@ -254,26 +262,30 @@ def _search_shards(length: int):
     return run
 
 
-WINDOW_SCHEMA = "row_id long, start long, windows long, key binary"
+WINDOW_SCHEMA = "row_id long, start long, windows long, anchor long, key_range long, keys binary, places binary"
 
 
 def _window_batch(rows: list[tuple]) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else [()] * 4
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-    return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds)], ["row_id", "start", "windows", "key"])
-
-
-def _merge_shards(batches):
-    """Binary search of each shard's windows among the sorted windows of all shards that came to this task."""
-    parts = [pa.Table.from_batches([b]) for b in batches if b.num_rows]
-    if not parts:
-        return
-    table = pa.concat_tables(parts)
-    keys = np.frombuffer(b"".join(table["key"].to_pylist()), "S16")
+    columns = zip(*rows) if rows else [()] * 7
+    kinds = [pa.int64()] * 5 + [pa.binary()] * 2
+    names = ["row_id", "start", "windows", "anchor", "key_range", "keys", "places"]
+    return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds)], names)
+
+
+def _merge_shards(table: pa.Table) -> pa.Table:
+    """Look up the windows of an anchor's shards among each other by binary search, for one range of digests."""
+    keys = np.frombuffer(b"".join(table["keys"].to_pylist()), "S16")
+    places = np.frombuffer(b"".join(table["places"].to_pylist()), np.int64).reshape(-1, 2)
     ordered = np.sort(keys)
     again = np.searchsorted(ordered, keys, "right") - np.searchsorted(ordered, keys, "left") > 1
-    found = table.filter(pa.array(again)).drop(["key"])
-    yield from found.filter(found["row_id"].is_valid()).to_batches()
+    found = places[again & (places[:, 0] >= 0)]
+    found = found[np.lexsort((found[:, 1], found[:, 0]))]
+    first = np.ones(len(found), bool)
+    first[1:] = (found[1:, 0] != found[:-1, 0]) | (found[1:, 1] != found[:-1, 1] + 1)
+    heads = np.flatnonzero(first)
+    return pa.table(
+        {"row_id": found[heads, 0], "start": found[heads, 1], "windows": np.diff(np.append(heads, len(found)))}
+    )
 
 
 def _cut(length: int, others: list[str]):
@@ -366,10 +378,13 @@ def remove_repeats(
     )
     found = saved(shards.mapInArrow(_search_shards(length), WINDOW_SCHEMA), "windows")
     merged = (
-        found.filter("key is not null").repartition("key").mapInArrow(_merge_shards, "row_id long, start long, windows long")
+        found.filter("keys is not null")
+        .select("anchor", "key_range", "keys", "places")
+        .groupBy("anchor", "key_range")
+        .applyInArrow(_merge_shards, "row_id long, start long, windows long")
     )
     spans = (
-        whole.unionAll(found.filter("key is null").drop("key"))
+        whole.unionAll(found.filter("keys is null").select("row_id", "start", "windows"))
         .unionAll(merged)
         .groupBy("row_id")
         .agg(F.collect_list(F.struct("start", "windows")).alias("spans"))

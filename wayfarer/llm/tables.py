@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,35 @@ def with_row_ids(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
+FILTER_BITS = 1 << 25
+
+
+def mostly_in(rows: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows whose id is in ``ids``, and a few others, without a shuffle of ``rows``.
+
+    Ids are marked in a bitmap of fixed size that goes to every task. Before a
+    join with ``ids`` it keeps most rows that will not match out of the shuffle.
+    """
+    place = F.pmod(F.xxhash64(id_col), F.lit(FILTER_BITS))
+    marks = (
+        ids.select((place / 64).cast("int").alias("at"), F.expr("1L").alias("one"), (place % 64).cast("int").alias("bit"))
+        .groupBy("at")
+        .agg(F.bit_or(F.expr("shiftleft(one, bit)")).alias("bits"))
+        .toArrow()
+    )
+    bitmap = np.zeros(FILTER_BITS // 64, np.int64)
+    bitmap[marks["at"].to_numpy()] = marks["bits"].to_numpy()
+    sent = rows.sparkSession.sparkContext.broadcast(bitmap)
+
+    def run(batches):
+        for batch in batches:
+            at = batch.column(batch.num_columns - 1).to_numpy()
+            hit = (sent.value[at // 64] >> (at % 64)) & 1
+            yield batch.select(batch.schema.names[:-1]).filter(pa.array(hit == 1))
+
+    return rows.withColumn("_place", F.coalesce(place, F.lit(0))).mapInArrow(run, rows.schema)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the session's shared work folder and read it back.
 
@@ -45,7 +76,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     shuffle files behind it when the driver collects garbage, which is asked for here.
     """
     path = shared_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
