@@ -10,13 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.llm.tables import id_and_text, saved
+from wayfarer.llm.tables import id_and_text, mostly_in, saved
 from wayfarer.llm.words import hashes as word_hashes
 from wayfarer.operators.components import connected_components
 
 COORDINATES = 256  # of a signature
 BANDS, ROWS = 32, 5  # a pair at similarity 0.8 shares no band with probability 3e-6
 UNIVERSE_BITS = 20
+TURNS = 2
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -97,21 +98,36 @@ def _features(size: int):
 
 
 def _alike(threshold_pct: int):
-    """Whether sizes and sketches of a and b leave the similarity possible (with six standard deviations of room)."""
+    """Bits in which the sketches of a and b differ, and whether these and the sizes leave the similarity possible.
+
+    The sketches may be five standard deviations off.
+    """
     agree = (1 + threshold_pct / 100) / 2
-    least = agree - 6 * (agree * (1 - agree) / COORDINATES) ** 0.5
+    least = agree - 5 * (agree * (1 - agree) / COORDINATES) ** 0.5
     differing = sum(
         (F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(COORDINATES // 64)), F.lit(0)
     )
     sizes = 100 * F.least("a_n", "b_n") >= threshold_pct * F.greatest("a_n", "b_n")
-    return sizes & (differing <= int(COORDINATES * (1 - least)))
+    return differing, sizes & (differing <= int(COORDINATES * (1 - least)))
+
+
+def _labelled(seats: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Seats with the component of their document, at first the document itself."""
+    if labels is None:
+        return seats.withColumn("component", F.col("doc_id"))
+    known = seats.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return known.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _across(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The pairs whose ends are not yet in one component."""
-    end = lambda name: labels.select(F.col("node").alias(name), F.col("component").alias(f"{name}_component"))
-    component = lambda name: F.coalesce(f"{name}_component", name)
-    return pairs.join(end("a"), "a", "left").join(end("b"), "b", "left").filter(component("a") != component("b")).select("a", "b")
+def _side(seats: DataFrame, name: str) -> DataFrame:
+    """Seats as one side of a pair."""
+    return seats.select(
+        "bucket",
+        F.col("doc_id").alias(name),
+        F.col("sketch").alias(f"{name}_sketch"),
+        F.col("n_shingles").alias(f"{name}_n"),
+        F.col("component").alias(f"{name}_component"),
+    )
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, size: int, threshold_pct: int) -> DataFrame:
@@ -146,12 +162,11 @@ def near_duplicates(
     Rows without an id are kept and linked with nothing. Other columns are ignored.
 
     Documents with equal shingle sets first become one. The others meet in
-    buckets, one for each band of their signature. Each document is compared
-    with the first document it shares a bucket with, then with the first ones
-    of its other buckets where that could still join components. In buckets
-    that hold documents of different components after that, all pairs across
-    components are compared. No candidate is lost, yet the pairs inside a
-    large group are never listed.
+    buckets, one for each band of their signature. In each of a few turns every
+    bucket has a host, and each document is compared with the likeliest host
+    of another component. In buckets that still hold documents of different
+    components after that, all pairs across components are compared. No
+    candidate is lost, yet the pairs inside a large group are never listed.
     """
     own = id_and_text(docs, id_col, text_col)
     features = saved(
@@ -170,62 +185,34 @@ def near_duplicates(
         classes.select("set_key", F.col("first_id").alias("doc_id")), ["set_key", "doc_id"], "left_semi"
     ).dropDuplicates(["doc_id"])
     members = leaders.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    seats = saved(members.join(shared, "bucket"), "buckets")
-    sketches = saved(
-        leaders.select("doc_id", "sketch", "n_shingles").join(seats.select("doc_id").distinct(), "doc_id", "left_semi"),
-        "sketches",
-    )
-    alike = _alike(threshold_pct)
-    side = lambda name: sketches.select(
-        F.col("doc_id").alias(name), F.col("sketch").alias(f"{name}_sketch"), F.col("n_shingles").alias(f"{name}_n")
-    )
-    to_hubs = saved(
-        seats.filter("doc_id <> hub")
-        .select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-        .distinct()
-        .join(side("a"), "a")
-        .join(side("b"), "b")
-        .filter(alike)
-        .select("a", "b"),
-        "pairs",
-    )
-    texts = saved(own.join(sketches.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidates")
-
-    first = to_hubs.groupBy("a").agg(F.min("b").alias("b"))
-    links = saved(_confirm(first, texts, shingle_words, threshold_pct), "links")
-    labels = connected_components(links)
-    others = _across(to_hubs.join(first, ["a", "b"], "left_anti"), labels)
-    links = links.unionAll(saved(_confirm(others, texts, shingle_words, threshold_pct), "links"))
-    labels = connected_components(links)
-
-    seated = (
-        seats.select("bucket", "doc_id")
-        .join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
-    )
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
+    seats = saved(members.join(shared, "bucket", "left_semi"), "buckets")
+    candidates = seats.select("doc_id").distinct()
+    sketches = leaders.select("doc_id", "sketch", "n_shingles").join(candidates, "doc_id", "left_semi")
+    seats = saved(seats.join(sketches, "doc_id"), "seats")
+    texts = saved(mostly_in(own, candidates).join(candidates, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidates")
+
+    differ, alike = _alike(threshold_pct)
+    apart = F.col("a_component") != F.col("b_component")
+    links = labels = None
+    for turn in range(TURNS):
+        # A bucket's host is its first document, then one drawn anew.
+        order = F.col("a") if turn == 0 else F.xxhash64("a", F.lit(turn))
+        guests = saved(_side(_labelled(seats, labels), "a"), "labelled")
+        hosts = guests.groupBy("bucket").agg(F.min_by(F.struct("a", "a_sketch", "a_n", "a_component"), order).alias("b"))
+        hosts = hosts.select("bucket", *(F.col(f"b.a{x}").alias(f"b{x}") for x in ("", "_sketch", "_n", "_component")))
+        nearest = guests.join(hosts, "bucket").filter(apart & alike).groupBy("a").agg(F.min_by("b", F.struct(differ, "b")).alias("b"))
+        found = saved(_confirm(nearest, texts, shingle_words, threshold_pct), "links")
+        links = links.unionAll(found) if links else found
+        labels = connected_components(links)
+
+    seated = _labelled(seats, labels)
     mixed = (
         seated.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("bucket")
     )
-    rest = saved(seated.join(mixed, "bucket", "left_semi").join(sketches, "doc_id"), "mixed")
-    one, two = (
-        rest.select(
-            "bucket",
-            F.col("doc_id").alias(s),
-            F.col("component").alias(f"{s}_component"),
-            F.col("sketch").alias(f"{s}_sketch"),
-            F.col("n_shingles").alias(f"{s}_n"),
-        )
-        for s in ("a", "b")
-    )
-    apart = (F.col("a") > F.col("b")) & (F.col("a_component") != F.col("b_component"))
-    last = (
-        one.join(two, (one["bucket"] == two["bucket"]) & apart & alike)
-        .select("a", "b")
-        .distinct()
-        .join(to_hubs, ["a", "b"], "left_anti")
-    )
-    links = links.unionAll(saved(_confirm(last, texts, shingle_words, threshold_pct), "links"))
+    rest = saved(seated.join(mixed, "bucket", "left_semi"), "mixed")
+    pairs = _side(rest, "a").join(_side(rest, "b"), "bucket").filter((F.col("a") > F.col("b")) & apart & alike)
+    links = links.unionAll(saved(_confirm(pairs.select("a", "b").distinct(), texts, shingle_words, threshold_pct), "links"))
     labels = connected_components(links)
 
     linked = (
