@@ -43,11 +43,11 @@ def test_clusters_assign_each_point_to_its_nearest_centre(spark, small_dir):
     assert rows.count() == rows.select("checkin_id", "lat", "lon").count()
 
 
-def test_next_city_model_beats_the_global_favourite(spark, data_root):
+def test_next_city_model_beats_the_most_popular_destination(spark, data_root):
     d = f"{data_root}/sf0.01"
     model = models.next_city_model(spark, d)
     m = model.agg(F.sum("n_test").alias("n"), F.sum(F.col("test_accuracy") * F.col("n_test")).alias("hits")).first()
-    steps = models.city_steps(spark, d).withColumn("_test", models._held_out(F.col("session_id")))
+    steps = models.city_moves(spark, d).withColumn("_test", models._held_out(F.col("session_id")))
     train, test = steps.where(~F.col("_test")), steps.where(F.col("_test"))
     top = train.groupBy("next_city", "next_country").count().orderBy(F.desc("count")).first()
     baseline = test.where((F.col("next_city") == top["next_city"]) & (F.col("next_country") == top["next_country"])).count()
@@ -57,18 +57,25 @@ def test_next_city_model_beats_the_global_favourite(spark, data_root):
     assert all(0 < r[0] <= 1 for r in probs)
 
 
-def test_polarity_model_beats_the_majority_label(spark, data_root):
-    d = f"{data_root}/sf0.01"
-    out = models.tweet_polarity_model(spark, d)
-    accuracy = out.select("test_accuracy").first()[0]
-    assert out.where((F.col("p_positive") < 0) | (F.col("p_positive") > 1)).count() == 0
+def test_polarity_model_scores_every_tweet_without_listed_words(spark, small_dir):
+    out = models.tweet_polarity_model(spark, small_dir)
+    assert out.where("p_positive is null or p_positive < 0 or p_positive > 1").count() == 0
     from wayfarer.operators.lexicon import build_lexicon, tweet_sentiment
     from wayfarer.sources.tables import load_tweets, load_word_lists
 
-    pos, neg = load_word_lists(spark, d)
-    s = tweet_sentiment(load_tweets(spark, d), build_lexicon(pos, neg), []).where(F.col("score") != 0)
-    share_pos = s.where(F.col("score") > 0).count() / s.count()
-    assert accuracy > max(share_pos, 1 - share_pos)
+    scores = tweet_sentiment(load_tweets(spark, small_dir), build_lexicon(*load_word_lists(spark, small_dir)), [])
+    assert out.count() == scores.where("n_hits = 0").count()
+
+
+def test_context_classifier_learns_from_the_words_beside_listed_ones(spark):
+    # Made-up posts: "good" and "bad" are listed, "sun" and "rain" go with them.
+    rows = [(f"{'good sun' if i % 2 else 'bad rain'} day{i % 5}", float(i % 2)) for i in range(60)]
+    model = models.context_classifier(["good", "bad"]).fit(spark.createDataFrame(rows, "text string, label double"))
+    new = spark.createDataFrame([("sun today",), ("rain today",), ("good",), ("bad",)], "text string")
+    found = model.transform(new).select("context", "prediction", "probability").collect()
+    assert [r.prediction for r in found[:2]] == [1.0, 0.0]
+    assert found[2].context == found[3].context == []
+    assert found[2].probability == found[3].probability
 
 
 def _brute_components(spark, rows):

@@ -72,3 +72,12 @@ def test_stream_matches_batch_after_restart_and_replay(spark, odd_dir, table, st
         want = spark_rows(batch_job(spark, odd_dir))
     problem = diff(spark_rows(got), want)
     assert problem is None, problem
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, small_dir):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    spark.read.parquet(f"{small_dir}/tweets.parquet").repartition(3).write.parquet(f"{landing}/tweets.parquet")
+    for name in ("positive_words", "negative_words"):
+        shutil.copy(f"{small_dir}/{name}.parquet", landing)
+    got = jobs.stream_tweet_word_counts(spark, landing)
+    assert diff(spark_rows(got), spark_rows(sentiment.tweet_word_counts(spark, small_dir))) is None

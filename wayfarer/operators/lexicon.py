@@ -84,8 +84,8 @@ def tweet_sentiment(tweets: DataFrame, lexicon: DataFrame, carry: list[str]) ->
     """
     keys = ["src_file", "src_row"]
     toks = scored_tokens(with_table_order(tweets), lexicon, keys + carry)
-    return toks.groupBy(*keys).agg(
-        *[F.first(c).alias(c) for c in carry],
+    # Carried columns are keys too: with numbers alone to aggregate, Spark hashes instead of sorting the tokens.
+    return toks.groupBy(*keys, *carry).agg(
         F.coalesce(F.sum("polarity"), F.lit(0)).cast("bigint").alias("score"),
         F.count("polarity").alias("n_hits"),
     )

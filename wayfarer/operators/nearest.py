@@ -39,9 +39,9 @@ COARSE_GRID_DEG = 6
 GRID_DEG = 1
 SLACK_KM = 1.0
 
-# Upper bounds that keep the city list and the index small enough to ship to
-# every task; beyond them the index is joined with a shuffle instead.
-MAX_CITIES = 50_000
+# Sizes up to which the city list and the index are shipped to every task;
+# longer ones are joined in other ways.
+MAX_BROADCAST_CITIES = 50_000
 MAX_BROADCAST_CANDIDATES = 1_000_000
 
 
@@ -62,18 +62,11 @@ def valid_cities(cities: DataFrame) -> DataFrame:
     )
 
 
-def _checked_cities(cities: DataFrame) -> DataFrame:
-    """Valid cities with a broadcast hint, after proving the list is small.
-
-    The city list is a fixed dimension table; its row count is checked
-    (reading at most ``MAX_CITIES + 1`` rows) before it is shipped to every
-    task, so a wrong input fails loudly instead of flooding executors.
-    """
+def _sized_cities(cities: DataFrame) -> DataFrame:
+    """Valid cities, with a broadcast hint if there are at most ``MAX_BROADCAST_CITIES``."""
     valid = valid_cities(cities)
-    n = valid.limit(MAX_CITIES + 1).count()
-    if n > MAX_CITIES:
-        raise ValueError(f"city list has more than {MAX_CITIES} valid rows; too large to broadcast")
-    return F.broadcast(valid)
+    small = valid.limit(MAX_BROADCAST_CITIES + 1).count() <= MAX_BROADCAST_CITIES
+    return F.broadcast(valid) if small else valid
 
 
 def _unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
@@ -123,7 +116,7 @@ def build_city_index(spark: SparkSession, cities: DataFrame) -> DataFrame:
     Both aggregations combine map-side before their cell-sized shuffles.
     """
     kx, ky, kz = _unit_vector(F.col("lat"), F.col("lon"))
-    city = _checked_cities(cities).select(
+    city = valid_cities(cities).select(
         F.struct(
             "city",
             "country",
@@ -137,9 +130,9 @@ def build_city_index(spark: SparkSession, cities: DataFrame) -> DataFrame:
         ).alias("c")
     )
     coarse_cells = _grid_cells(spark, COARSE_GRID_DEG)
-    coarse = _keep_possible(coarse_cells.crossJoin(city).select("cell", "c", _dot(F.col("c")).alias("dot")), COARSE_GRID_DEG)
+    coarse = _keep_possible(city.crossJoin(F.broadcast(coarse_cells)).select("cell", "c", _dot(F.col("c")).alias("dot")), COARSE_GRID_DEG)
     fine_cells = _grid_cells(spark, GRID_DEG).withColumn("parent", point_cell("clat", "clon", COARSE_GRID_DEG))
-    fine_pairs = fine_cells.join(F.broadcast(coarse.withColumnRenamed("cell", "parent")), "parent").select(
+    fine_pairs = fine_cells.join(coarse.withColumnRenamed("cell", "parent"), "parent").select(
         "cell", "x", "y", "z", F.explode("candidates").alias("c")
     )
     fine = _keep_possible(fine_pairs.select("cell", "c", _dot(F.col("c")).alias("dot")), GRID_DEG)
@@ -254,12 +247,12 @@ def pairwise_city_distances(spark: SparkSession, points: DataFrame, cities: Data
     """Distance from every valid point to every valid city.
 
     This is the full pairing behind nearest-city search; its size is the
-    number of points times the (fixed, size-checked) number of cities. The
-    cities are broadcast and each point row is paired with them in a
-    nested-loop join, so the point table is never shuffled.
+    number of points times the number of cities. Up to
+    ``MAX_BROADCAST_CITIES`` cities are broadcast, so that the point table is
+    not shuffled.
     """
     pts = points.where(valid_point("lat", "lon")).select(key, F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"))
-    city = _checked_cities(cities)
+    city = _sized_cities(cities)
     return pts.crossJoin(city).select(
         key, "city", "country", haversine_km("p_lat", "p_lon", "lat", "lon").alias("distance_km")
     )

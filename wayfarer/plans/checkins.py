@@ -9,7 +9,7 @@ never gathers its raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.functions.times import format_wall_time, shift_minutes, weekday_name
@@ -174,32 +174,36 @@ def local_weekday_hour_activity(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-# Relative standard deviation asked of approximate distinct counts; with it,
-# HyperLogLog++ (2^15 registers, about 0.6% standard error) stays inside a
-# 2% error with a wide margin.
-APPROX_RSD = 0.007
+# Log2 of the registers of a distinct-count sketch. The standard error is 0.4%
+# for large groups, and small groups are counted almost exactly.
+SKETCH_BITS = 16
 
 
-def approx_dataset_profile(spark: SparkSession, data_dir: str, rsd: float = APPROX_RSD) -> DataFrame:
-    """The five profile counts as HyperLogLog++ estimates.
+def approx_distinct(values: str | Column, bits: int = SKETCH_BITS) -> Column:
+    """Estimated number of distinct non-null values, from a HyperLogLog sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(values, bits))
+
+
+def approx_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five profile counts as HyperLogLog estimates.
 
     Each estimate is a fixed-size sketch merged across tasks, so memory and
     shuffle volume do not grow with the number of distinct values.
     """
     c = load_checkins(spark, data_dir).agg(
-        F.approx_count_distinct("user_id", rsd).alias("n_users"),
-        F.approx_count_distinct("checkin_id", rsd).alias("n_checkins"),
-        F.approx_count_distinct("session_id", rsd).alias("n_sessions"),
+        approx_distinct("user_id").alias("n_users"),
+        approx_distinct("checkin_id").alias("n_checkins"),
+        approx_distinct("session_id").alias("n_sessions"),
     )
     t = load_cities(spark, data_dir).agg(
-        F.approx_count_distinct("country", rsd).alias("n_countries"),
-        F.approx_count_distinct(F.struct("city", "country"), rsd).alias("n_cities"),
+        approx_distinct("country").alias("n_countries"),
+        approx_distinct(F.xxhash64("city", "country")).alias("n_cities"),
     )
     both = c.unionByName(t, allowMissingColumns=True)
     return both.agg(*[F.max(n).alias(n) for n in PROFILE_COLUMNS])
 
 
-def approx_daily_active_users(spark: SparkSession, data_dir: str, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per UTC day of a valid time."""
     df = _valid_times(spark, data_dir).withColumn("day", F.to_date("utc_ts"))
-    return df.groupBy("day").agg(F.approx_count_distinct("user_id", rsd).alias("n_users"))
+    return df.groupBy("day").agg(approx_distinct("user_id").alias("n_users"))

@@ -29,16 +29,16 @@ def stream_table(
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A streaming read of the Parquet files in ``source_dir`` matching ``file_glob``.
+    """A streaming read of the Parquet tables in ``source_dir`` matching ``file_glob``, be they files or folders.
 
     Files are taken oldest first; with ``max_files_per_trigger`` each
     micro-batch takes at most that many new files. ``src_file`` and
     ``src_row`` give each row's table position, as in the batch readers.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(source_dir)
+    df = reader.parquet(f"{source_dir.rstrip('/')}/{file_glob}")
     return df.select(
         *[F.col(f.name) for f in schema.fields],
         F.col("_metadata.file_path").alias("src_file"),
@@ -61,7 +61,9 @@ def read_sink(spark: SparkSession, sink_dir: str, table: str, schema: T.StructTy
     path = table_path(sink_dir, table)
     try:
         return spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         # The table folder does not exist until a batch writes to it.
         return spark.createDataFrame([], full)
 
