@@ -48,7 +48,10 @@ def _fit(rows: Rows, labels: np.ndarray, steps: int = 120, ridge: float = 1e-4)
     """Logistic regression: weights of the words, and of the dense columns and a constant.
 
     Most words say nothing about a category, so only those with a clear signal take part.
+    A category without marked rows is never predicted.
     """
+    if not labels.any():
+        return np.zeros(FEATURES), np.append(np.zeros(rows.dense.shape[1]), -10.0)
     columns = np.concatenate([*rows.words, np.empty(0, np.int64)])
     doc = np.repeat(np.arange(len(labels)), np.array([len(w) for w in rows.words], np.int64))
     share = labels.mean() if len(labels) else 0.0
