@@ -239,3 +239,17 @@ def test_empty_tables_and_loose_rows(spark, nothing, loose):
     assert license_scan.find_licenses(nothing).count() == license_scan.find_licenses(loose).count() == 0
     assert token_shards.write_shards(nothing, chars, tempfile.mkdtemp() + "/none").count() == 0
     assert os.path.isfile(words)
+
+
+def test_words_merged_together_equal_the_tokenizer():
+    """Overlapping pairs, contractions, special tokens, control characters and other scripts, all in one batch."""
+    texts = ["", "aaa aaaa AAAAA", "!!!'s??? it's IT'S ''s 12 345 don't'd'll", "a<|endoftext|>b <|endoftext|>", "É ΑΣ naïve", "x" * 500, "a\0b  \n c"]
+    for name, encode in (
+        ("word_bpe_49k.json", lambda own: own.encode(texts)),
+        ("byte_bpe_50k.json", lambda own: (b"".join(own.encode(t)) for t in own.prepared(texts))),
+    ):
+        path = tokenizer_file(name)
+        own = packing.WordTokenizer(path) if name.startswith("word") else byte_bpe.BytePairCodec(path)
+        library = Tokenizer.from_file(path)
+        for text, ids in zip(texts, encode(own), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text

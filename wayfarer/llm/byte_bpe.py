@@ -21,6 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from wayfarer.llm.merges import WordMerger, packed_by_line
 from wayfarer.llm.tables import id_and_text
 
 # Unicode white space, as the split pattern's \s sees it.
@@ -32,6 +33,8 @@ STRETCH = rf" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
 # The split pattern of byte-level vocabularies.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CACHED_STRETCHES = 400_000
+SHORT = 40  # characters of a stretch that is remembered
+BLOCK_CHARS = 1 << 20  # of text whose new stretches are merged together
 
 
 def byte_letters() -> dict[str, int]:
@@ -82,6 +85,9 @@ class BytePairCodec:
             if self.special
             else None
         )
+        self.merge_all = WordMerger(
+            self.byte_ids, self.byte_ids, np.array([(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs])
+        )
         self.words = regex.compile(WORDS)
         self.stretches = re.compile(STRETCH)
         self.cache: dict[str, bytes] = {}
@@ -138,12 +144,38 @@ class BytePairCodec:
         """Packed ids of one stretch, remembered while the bounded cache has room."""
         ids = [i for word in self.words.findall(stretch) for i in self.word_ids(word)]
         packed = np.array(ids, "<u4").tobytes()
-        if len(stretch) <= 40:
+        if len(stretch) <= SHORT:
             if len(self.cache) >= CACHED_STRETCHES:
                 self.cache.clear()
             self.cache[stretch] = packed
         return packed
 
+    def learn(self, stretches: Iterable[str]) -> None:
+        """Remember the ids of short stretches not seen before; all their words are merged together."""
+        if len(self.cache) >= CACHED_STRETCHES:
+            self.cache.clear()
+        fresh = [s for s in stretches if s not in self.cache and len(s) <= SHORT and not s.isspace()]
+        if fresh:
+            # Visible stretches hold no line feed, so one after each tells where its words end.
+            parts = [word.encode() for word in self.words.findall("\n".join(fresh) + "\n")]
+            self.cache.update(zip(fresh, packed_by_line(self.merge_all, parts)))
+
+    def prepared(self, texts: Iterable[str]) -> Iterator[str]:
+        """The same texts, after learning the stretches of the next BLOCK_CHARS or more of them together."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text)
+            size += len(text)
+            if size > BLOCK_CHARS:
+                self.learn(self._stretches_of(held))
+                yield from held
+                held, size = [], 0
+        self.learn(self._stretches_of(held))
+        yield from held
+
+    def _stretches_of(self, texts: list[str]) -> set[str]:
+        return {s for text in texts for block in self._blocks(text) for s in self.stretches.findall(block)}
+
     def encode(self, text: str) -> Iterator[bytes]:
         """Ids of a text, as little-endian 32-bit integers, in blocks of bounded size."""
         parts = self.split_special.split(text) if self.split_special and "<" in text else [text]
@@ -200,12 +232,12 @@ def round_trip(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", tex
         own = codec(tokenizer_path)
         for batch in batches:
             rows = []
-            for text in batch.column("text"):
+            for text in own.prepared(t.as_py() for t in batch.column("text")):
                 ids, plain, n = hashlib.sha256(), hashlib.sha256(), 0
 
                 def blocks():
                     nonlocal n
-                    for block in own.encode(text.as_py()):
+                    for block in own.encode(text):
                         ids.update(block)
                         n += len(block) // 4
                         yield block
@@ -230,7 +262,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     def run(batches):
         own = codec(tokenizer_path)
         for batch in batches:
-            ids = [b"".join(own.encode(t.as_py())) for t in batch.column("text")]
+            ids = [b"".join(own.encode(t)) for t in own.prepared(t.as_py() for t in batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return id_and_text(docs, id_col, text_col).mapInArrow(run, "doc_id long, ids binary")

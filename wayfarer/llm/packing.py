@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
+import re
 import zlib
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -12,34 +15,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from wayfarer.llm.byte_bpe import byte_letters
+from wayfarer.llm.merges import WordMerger, packed_by_line
 from wayfarer.llm.tables import id_and_text, saved
 
 PIECES_PER_TASK = 200_000
 OPEN_SEQUENCES = 4_096
 CACHED_WORDS = 400_000
+BLOCK_BYTES = 1 << 20  # of text whose new words are merged together
+# Words of visible ASCII characters without "<", which special tokens begin with, and their parts in lower case.
+PLAIN_WORD = re.compile(rb"^[!-;=-~]{1,200}$", re.MULTILINE)
+WORD_PARTS = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+|\n")
 
 
 class WordTokenizer:
-    """Token ids of texts from a vocabulary whose words never span white space."""
+    """Token ids of texts from a lower-casing vocabulary whose words never span white space.
+
+    Plain ASCII words are merged here, many at once. All others go to the
+    tokenizers library, which also normalises them.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        with open(path, encoding="utf-8") as f:
+            model = json.load(f)["model"]
+        vocab, end = model["vocab"], model["end_of_word_suffix"]
+        letters = [c for c, _ in sorted(byte_letters().items(), key=lambda x: x[1])]
+        pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        self.merge = WordMerger(
+            [vocab[c] for c in letters],
+            [vocab[c + end] for c in letters],
+            np.array([(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs]),
+        )
         self.cache: dict[bytes, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """Packed little-endian 32-bit ids. New words go to the tokenizer together, known ones are remembered."""
-        words = text.encode().split()
-        cache = self.cache
-        fresh = list({w for w in words if w not in cache})
-        if fresh:
-            if len(cache) > CACHED_WORDS:
-                cache.clear()
-                fresh = list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)
-            cache.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(fresh, found))
-        return b"".join([cache[w] for w in words])
+    def learn(self, words: set[bytes]) -> None:
+        """Remember the packed little-endian 32-bit ids of words not seen before."""
+        if len(self.cache) > CACHED_WORDS:
+            self.cache.clear()
+        fresh = [w for w in words if w not in self.cache]
+        plain = PLAIN_WORD.findall(b"\n".join(fresh))
+        if plain:
+            parts = WORD_PARTS.findall(b"\n".join(plain).lower() + b"\n")
+            self.cache.update(zip(plain, packed_by_line(self.merge, parts)))
+        others = [w for w in fresh if w not in self.cache]
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
+        self.cache.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(others, found))
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Packed ids of each text. Texts are taken together until they hold BLOCK_BYTES."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text.encode().split())
+            size += len(text)
+            if size > BLOCK_BYTES:
+                yield from self._joined(held)
+                held, size = [], 0
+        yield from self._joined(held)
+
+    def _joined(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+        self.learn(set().union(*texts))
+        for words in texts:
+            yield b"".join(map(self.cache.__getitem__, words))
 
 
 @lru_cache(maxsize=4)
@@ -53,8 +92,9 @@ def _pieces(path: str, end_id: int, size: int):
         own, end = word_tokenizer(path), end_id.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = own.encode(text.as_py()) + end
+            texts = (text.as_py() for text in batch.column("text"))
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), own.encode(texts)):
+                ids += end
                 for i, at in enumerate(range(0, len(ids), 4 * size)):
                     part = ids[at : at + 4 * size]
                     rows.append((doc, i, at // 4, len(part) // 4, zlib.crc32(part)))

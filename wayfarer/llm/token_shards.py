@@ -63,9 +63,10 @@ def _sequences(path: str, length: int, end_id: int):
             return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds)], ["part", "number", "doc_ids", "ids"])
 
         for batch in batches:
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            texts = own.prepared(text.as_py() for text in batch.column("text"))
+            for doc, text in zip(batch.column("doc_id").to_pylist(), texts):
                 docs.append((doc, len(held)))
-                for block in own.encode(text.as_py()):
+                for block in own.encode(text):
                     held += np.frombuffer(block, "<u4").astype("<u2").tobytes()
                 held += end
                 if len(held) > 512 * width:
