@@ -15,9 +15,9 @@ from wayfarer.llm.words import hashes as word_hashes
 from wayfarer.operators.components import connected_components
 
 COORDINATES = 256  # of a signature
+FINE_COORDINATES = 2048  # for documents that the first comparisons leave open
 BANDS, ROWS = 32, 5  # a pair at similarity 0.8 shares no band with probability 3e-6
 UNIVERSE_BITS = 20
-TURNS = 2
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -44,30 +44,35 @@ def shingles(text: str, size: int) -> np.ndarray:
     return np.unique(run)
 
 
-@lru_cache(maxsize=1)
-def _permutations() -> tuple[np.ndarray, np.ndarray]:
-    """The first permutation, and the second as one window of COORDINATES shifted values for each element."""
+@lru_cache(maxsize=2)
+def _permutations(coordinates: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first permutation, and the second as one window of shifted values, one for each coordinate, for each element."""
     rng = np.random.default_rng(20_240_501)
     first = rng.permutation(1 << UNIVERSE_BITS).astype(np.uint32)
     second = rng.permutation(1 << UNIVERSE_BITS).astype(np.uint32)
-    return first, np.lib.stride_tricks.sliding_window_view(np.concatenate([second, second[: COORDINATES - 1]]), COORDINATES)
+    return first, np.lib.stride_tricks.sliding_window_view(np.concatenate([second, second[: coordinates - 1]]), coordinates)
 
 
-def signature(hashes: np.ndarray) -> np.ndarray:
+def signature(hashes: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
     """All coordinates of the MinHash signature of a set of shingles.
 
     The first permutation places a shingle in the universe. Coordinate k is
     the minimum of the second permutation shifted by k, so a shingle's values
     for all coordinates lie side by side.
     """
-    first, shifted = _permutations()
+    first, shifted = _permutations(coordinates)
     places = first[(hashes >> np.uint64(64 - UNIVERSE_BITS)).astype(np.int64)]
-    least = np.full(COORDINATES, 1 << UNIVERSE_BITS, np.uint32)
+    least = np.full(coordinates, 1 << UNIVERSE_BITS, np.uint32)
     for i in range(0, len(places), 2048):
         np.minimum(least, shifted[places[i : i + 2048]].min(axis=0), out=least)
     return least
 
 
+def _sketch(least: np.ndarray) -> np.ndarray:
+    """The lowest bit of each coordinate, packed."""
+    return np.packbits((least & 1).astype(bool)).view(np.int64)
+
+
 def _features(size: int):
     band_seed = np.arange(1, BANDS + 1, dtype=np.uint64)
 
@@ -86,7 +91,7 @@ def _features(size: int):
                 for i in range(ROWS):
                     h = _scramble(h * MIX + rows[:, i])
                 keys.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
-                sketches.append(np.packbits((least & 1).astype(bool)).view(np.int64))
+                sketches.append(_sketch(least))
                 bands.append(h.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()),
@@ -97,36 +102,73 @@ def _features(size: int):
     return run
 
 
-def _alike(threshold_pct: int):
-    """Bits in which the sketches of a and b differ, and whether these and the sizes leave the similarity possible.
+def _alike(threshold_pct: int, coordinates: int = COORDINATES):
+    """Bits in which the sketches of a and b differ, and whether these and the shared shingles leave the similarity possible.
 
-    The sketches may be five standard deviations off.
+    The sketches may be five standard deviations off. Two documents have no
+    more shingles in common than either shares with documents of other components.
     """
     agree = (1 + threshold_pct / 100) / 2
-    least = agree - 5 * (agree * (1 - agree) / COORDINATES) ** 0.5
+    least = agree - 5 * (agree * (1 - agree) / coordinates) ** 0.5
     differing = sum(
-        (F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(COORDINATES // 64)), F.lit(0)
+        (F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(coordinates // 64)), F.lit(0)
+    )
+    common = F.least("a_shared", "b_shared")
+    possible = 100 * common >= threshold_pct * (F.col("a_n") + F.col("b_n") - common)
+    return differing, possible & (differing <= int(coordinates * (1 - least)))
+
+
+def _unsettled(seats: DataFrame, links: DataFrame) -> DataFrame:
+    """Seats with the components that ``links`` make, in buckets that hold more than one component."""
+    labels = connected_components(links).withColumnRenamed("node", "doc_id")
+    seats = seats.drop("component").join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    mixed = seats.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
+    return saved(seats.join(mixed.select("bucket"), "bucket", "left_semi"), "unsettled")
+
+
+def _with_shared(seats: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """Count for each document its shingles that also occur in another component, as ``n_shared``."""
+
+    def run(batches):
+        for batch in batches:
+            for doc, component, text in zip(*(batch.column(c) for c in ("doc_id", "component", "text"))):
+                own = shingles(text.as_py(), size).view(np.int64)
+                same = [pa.array(np.full(len(own), x.as_py())) for x in (doc, component)]
+                yield pa.RecordBatch.from_arrays([*same, pa.array(own)], ["doc_id", "component", "shingle"])
+
+    docs = seats.select("doc_id", "component").distinct()
+    rows = saved(
+        texts.join(docs, "doc_id").select("doc_id", "component", "text").mapInArrow(run, "doc_id long, component long, shingle long"),
+        "shingles",
     )
-    sizes = 100 * F.least("a_n", "b_n") >= threshold_pct * F.greatest("a_n", "b_n")
-    return differing, sizes & (differing <= int(COORDINATES * (1 - least)))
+    common = rows.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
+    counts = rows.join(common.select("shingle"), "shingle", "left_semi").groupBy("doc_id").agg(F.count("*").alias("n_shared"))
+    return seats.drop("n_shared").join(counts, "doc_id")
+
+
+def _finely_sketched(seats: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """Seats with longer sketches and all ``buckets`` of their document."""
 
+    def run(batches):
+        for batch in batches:
+            sketches = [_sketch(signature(shingles(text.as_py(), size), FINE_COORDINATES)) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sketches, pa.list_(pa.int64()))], ["doc_id", "sketch"])
 
-def _labelled(seats: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """Seats with the component of their document, at first the document itself."""
-    if labels is None:
-        return seats.withColumn("component", F.col("doc_id"))
-    known = seats.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return known.withColumn("component", F.coalesce("component", "doc_id"))
+    docs = seats.groupBy("doc_id").agg(F.collect_list("bucket").alias("buckets"))  # one for each band at most
+    sketches = texts.join(docs, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(run, "doc_id long, sketch array<long>")
+    return seats.drop("sketch").join(docs.join(sketches, "doc_id"), "doc_id")
 
 
-def _side(seats: DataFrame, name: str) -> DataFrame:
+def _side(seats: DataFrame, name: str, *others: str) -> DataFrame:
     """Seats as one side of a pair."""
     return seats.select(
         "bucket",
         F.col("doc_id").alias(name),
         F.col("sketch").alias(f"{name}_sketch"),
         F.col("n_shingles").alias(f"{name}_n"),
+        F.col("n_shared").alias(f"{name}_shared"),
         F.col("component").alias(f"{name}_component"),
+        *(F.col(c).alias(f"{name}_{c}") for c in others),
     )
 
 
@@ -162,11 +204,13 @@ def near_duplicates(
     Rows without an id are kept and linked with nothing. Other columns are ignored.
 
     Documents with equal shingle sets first become one. The others meet in
-    buckets, one for each band of their signature. In each of a few turns every
+    buckets, one for each band of their signature. In each of two turns every
     bucket has a host, and each document is compared with the likeliest host
     of another component. In buckets that still hold documents of different
-    components after that, all pairs across components are compared. No
-    candidate is lost, yet the pairs inside a large group are never listed.
+    components after that, pairs across components are compared, but for those
+    whose shingles are too rare in other components to make them similar
+    enough. No link is lost by this, and the pairs inside a large group are
+    never listed.
     """
     own = id_and_text(docs, id_col, text_col)
     features = saved(
@@ -194,25 +238,25 @@ def near_duplicates(
 
     differ, alike = _alike(threshold_pct)
     apart = F.col("a_component") != F.col("b_component")
-    links = labels = None
-    for turn in range(TURNS):
-        # A bucket's host is its first document, then one drawn anew.
-        order = F.col("a") if turn == 0 else F.xxhash64("a", F.lit(turn))
-        guests = saved(_side(_labelled(seats, labels), "a"), "labelled")
-        hosts = guests.groupBy("bucket").agg(F.min_by(F.struct("a", "a_sketch", "a_n", "a_component"), order).alias("b"))
-        hosts = hosts.select("bucket", *(F.col(f"b.a{x}").alias(f"b{x}") for x in ("", "_sketch", "_n", "_component")))
+    seats = seats.withColumns({"component": F.col("doc_id"), "n_shared": F.col("n_shingles")})
+    links = None
+    # A bucket's host is its first document, then the one with the largest part of its shingles in other components.
+    for order in (F.struct("a"), F.struct(-F.col("a_shared") / F.col("a_n"), "a")):
+        guests = _side(seats, "a")
+        hosts = guests.groupBy("bucket").agg(F.min_by(F.struct(*guests.columns[1:]), order).alias("b"))
+        hosts = hosts.select("bucket", *(F.col(f"b.{c}").alias("b" + c[1:]) for c in guests.columns[1:]))
         nearest = guests.join(hosts, "bucket").filter(apart & alike).groupBy("a").agg(F.min_by("b", F.struct(differ, "b")).alias("b"))
         found = saved(_confirm(nearest, texts, shingle_words, threshold_pct), "links")
         links = links.unionAll(found) if links else found
-        labels = connected_components(links)
-
-    seated = _labelled(seats, labels)
-    mixed = (
-        seated.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("bucket")
-    )
-    rest = saved(seated.join(mixed, "bucket", "left_semi"), "mixed")
-    pairs = _side(rest, "a").join(_side(rest, "b"), "bucket").filter((F.col("a") > F.col("b")) & apart & alike)
-    links = links.unionAll(saved(_confirm(pairs.select("a", "b").distinct(), texts, shingle_words, threshold_pct), "links"))
+        seats = saved(_with_shared(_unsettled(seats, links), texts, shingle_words), "seats")
+
+    # No document is more similar to another one than the part of its shingles that others share.
+    able = seats.filter(100 * F.col("n_shared") >= threshold_pct * F.col("n_shingles"))
+    able = saved(_finely_sketched(able, texts, shingle_words), "able")
+    _, alike = _alike(threshold_pct, FINE_COORDINATES)
+    once = F.col("bucket") == F.array_min(F.array_intersect("a_buckets", "b_buckets"))
+    pairs = _side(able, "a", "buckets").join(_side(able, "b", "buckets"), "bucket").filter((F.col("a") > F.col("b")) & apart & alike & once)
+    links = links.unionAll(saved(_confirm(pairs.select("a", "b"), texts, shingle_words, threshold_pct), "links"))
     labels = connected_components(links)
 
     linked = (
