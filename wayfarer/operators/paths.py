@@ -25,7 +25,7 @@ from wayfarer.functions.geo import haversine_km, valid_point
 from wayfarer.functions.times import epoch_seconds, parse_utc_time
 
 ORDER_KEY = ["utc_s", "checkin_id", "lat", "lon"]
-DEFAULT_BUCKET_SECONDS = 3600
+DEFAULT_BUCKET_SECONDS = 86_400
 
 
 def with_utc_time(checkins: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from wayfarer.operators.lexicon import (
     with_tweet_calendar,
 )
 from wayfarer.operators.nearest import assign_nearest_city
+from wayfarer.operators.paths import usable_checkins
 from wayfarer.sources.sinks import write_delimited_text
 from wayfarer.sources.tables import load_checkins, load_cities, load_tweets, load_word_lists
 
@@ -188,3 +189,25 @@ def city_activity_vs_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("checkin_id").alias("n_checkins")
     )
     return activity.join(city_sentiment(spark, data_dir), "city").select("city", "n_checkins", "n_tweets", "score")
+
+
+def city_sentiment_vs_activity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily check-in ids near each US listed city next to that city name's daily tweet sentiment.
+
+    One row per city and UTC day with a record on either side, for names found on both.
+    """
+    checkins = usable_checkins(load_checkins(spark, data_dir)).select("checkin_id", "lat", "lon", F.to_date("utc_ts").alias("day"))
+    placed = assign_nearest_city(spark, checkins, load_cities(spark, data_dir))
+    activity = placed.where(F.col("country_code") == "US").groupBy("city", "day").agg(
+        F.count_distinct("checkin_id").alias("n_checkins")
+    )
+    both = activity.join(city_daily_sentiment(spark, data_dir), ["city", "day"], "full")
+    city = Window.partitionBy("city")  # one row a day
+    both = both.withColumn("_on_both", F.max("n_checkins").over(city).isNotNull() & F.max("n_tweets").over(city).isNotNull())
+    return both.where(F.col("_on_both") & F.col("city").isNotNull()).select(
+        "city",
+        "day",
+        F.coalesce("n_checkins", F.lit(0)).alias("n_checkins"),
+        F.coalesce("n_tweets", F.lit(0)).alias("n_tweets"),
+        "score",
+    )

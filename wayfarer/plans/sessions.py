@@ -7,10 +7,11 @@ holding a large share of all rows is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.geo import haversine_km, valid_point
+from wayfarer.operators.medians import grouped_medians
 from wayfarer.operators.nearest import assign_nearest_city
 from wayfarer.operators.colocation import connected_components, user_links
 from wayfarer.operators.ranking import stationary_rank
@@ -123,8 +124,8 @@ def session_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def implausible_speed_legs(spark: SparkSession, data_dir: str, max_kmh: float = MAX_SPEED_KMH) -> DataFrame:
-    """Legs with positive length that imply travel faster than ``max_kmh``."""
+def _legs_with_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legs with their length, time and speed; a leg that takes no time has no speed."""
     rows = with_previous(_usable(spark, data_dir).select("session_id", *ORDER_KEY))
     legs = rows.where(F.col("prev").isNotNull()).select(
         "session_id",
@@ -134,8 +135,38 @@ def implausible_speed_legs(spark: SparkSession, data_dir: str, max_kmh: float =
         (F.col("utc_s") - F.col("prev.utc_s")).alias("gap_s"),
     )
     speed = F.when(F.col("gap_s") != 0, F.col("leg_km") * 3600 / F.col("gap_s"))
-    legs = legs.withColumn("speed_kmh", speed)
-    return legs.where((F.col("leg_km") > 0) & ((F.col("gap_s") == 0) | (F.col("speed_kmh") > max_kmh)))
+    return legs.withColumn("speed_kmh", speed)
+
+
+def _implausible(max_kmh: float) -> Column:
+    return (F.col("leg_km") > 0) & ((F.col("gap_s") == 0) | (F.col("speed_kmh") > max_kmh))
+
+
+def implausible_speed_legs(spark: SparkSession, data_dir: str, max_kmh: float = MAX_SPEED_KMH) -> DataFrame:
+    """Legs with positive length that imply travel faster than ``max_kmh``."""
+    return _legs_with_speed(spark, data_dir).where(_implausible(max_kmh))
+
+
+def session_speed_profile(spark: SparkSession, data_dir: str, max_kmh: float = MAX_SPEED_KMH) -> DataFrame:
+    """Median and greatest leg speed of each session with a leg.
+
+    A session is ``teleporting`` if its median speed exceeds ``max_kmh``;
+    ``n_implausible`` counts its single legs that do, or that take no time.
+    """
+    speeds = _legs_with_speed(spark, data_dir).groupBy("session_id", "speed_kmh").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(_implausible(max_kmh), 1)).alias("n_implausible")
+    )
+    totals = speeds.groupBy("session_id").agg(
+        F.sum("n").alias("n_legs"), F.max("speed_kmh").alias("max_kmh"), F.sum("n_implausible").alias("n_implausible")
+    )
+    return totals.join(grouped_medians(speeds, "session_id", "speed_kmh", "n"), "session_id", "left").select(
+        "session_id",
+        "n_legs",
+        F.col("median").alias("median_kmh"),
+        "max_kmh",
+        "n_implausible",
+        F.coalesce(F.col("median") > max_kmh, F.lit(False)).alias("teleporting"),
+    )
 
 
 def placed_usable(spark: SparkSession, data_dir: str) -> DataFrame:
