@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 # A-Z in lower case, and every other ASCII character that is no letter or digit as a space.
 LETTERS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
