@@ -166,6 +166,26 @@ def test_licenses_are_found_wherever_they_stand(spark):
     assert next(r.coverage for r in got if r.doc_id == 0) == 1
 
 
+@pytest.mark.parametrize(
+    ("notice", "name"),
+    [
+        ("Released under the BSD License.", "BSD"),
+        ("Released under the MIT-0 License.", "MIT-0"),
+        ("Licensed under CC BY 4.0.", "CC-BY-4.0"),
+        ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+        ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+        ("Licensed under the Apache License, Version 1.0.", "Apache-1.0"),
+        ("Licensed under the Example License, Version 2.0.", None),
+    ],
+)
+def test_a_notice_has_the_name_and_version_it_states(notice, name):
+    """The surrounding words are made up."""
+    search = license_scan.Templates(license_scan.NOTICES, 0.8)
+    assert [x[0] for x in search.find(f"{prose(20, 1)} {notice} {prose(20, 2)}")] == ([name] if name else [])
+
+
 def test_archives_store_a_payload_once(spark):
     big = "<p>" + "é" * 600 + "\r\n\r\nWARC/1.1\r\n"
     rows = [(1, "u", big, 0), (2, None, big, 0), (3, "a\r\nb", "small", 0), (4, "u", "small", 0), (5, "u", None, 0), (None, None, "", 0)]

@@ -1,11 +1,62 @@
-"""Texts by which works name their licence, each under a short name."""
-
-NOTICES = {
-    "MIT": "Released under the MIT License.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+"""Texts by which works name their licence, under the name of the licence.
+
+Words between ``**`` tell one licence from another: its name, its version, or a
+clause that only it has.
+"""
+
+from itertools import product
+
+LEADS = ["Licensed under", "Released under", "Distributed under", "Available under", "Under the terms of the"]
+
+
+def _short(*names: str) -> list[str]:
+    """One-line notices with each way to write a licence's name."""
+    return [f"{lead} {name}" for name in names for lead in LEADS]
+
+
+def _versions(name: str, version: str, marks: tuple[str, ...] = ("version ", "v", "v ", "")) -> list[str]:
+    return [f"{name} **{mark}{version}**" for mark in marks]
+
+
+def _gnu(name: str, short: str, version: str) -> list[str]:
+    ways = [f"**{short}v{version}**", *_versions(f"**{short}**", version)]
+    ways += _versions(f"**GNU {name}** License", version, ("version ", "v", "v "))
+    return [f"This work is licensed under the **GNU {name}** License, **version {version}**.", *_short(*ways)]
+
+
+def _gnu_header(subject: str, name: str, version: str) -> str:
+    return (
+        f"This {subject} is free software: you can redistribute it and/or modify it under the terms of the **GNU {name}** "
+        f"License as published by the Free Software Foundation, either **version {version}** of the License, or (at your "
+        "option) any later version."
+    )
+
+
+NOTICES: dict[str, str | list[str]] = {
+    "MIT": ["Released under the **MIT** License.", *_short("**MIT** License")],
+    "MIT-0": _short("**MIT-0**", "**MIT No Attribution**"),
+    "Apache-2.0": [
+        "Licensed under the **Apache** License, Version **2.0**.",
+        *_short(*_versions("**Apache** License", "2.0"), *_versions("**Apache**", "2.0")),
+    ],
+    "Apache-1.1": _short(*_versions("**Apache** License", "1.1"), *_versions("**Apache** Software License", "1.1")),
+    "Apache-1.0": _short(*_versions("**Apache** License", "1.0"), *_versions("**Apache** Software License", "1.0")),
+    "BSD": _short("**BSD** License"),
+    "BSD-2-Clause": _short("**BSD 2-Clause**", "**2-Clause BSD**", "**Simplified BSD**", "**FreeBSD** License"),
+    "BSD-3-Clause": _short("**BSD 3-Clause**", "**3-Clause BSD**", "**New BSD**", "**Modified BSD**", "**Revised BSD**"),
+    "BSD-4-Clause": _short("**BSD 4-Clause**", "**4-Clause BSD**", "**Original BSD**"),
+    "ISC": _short("**ISC** License"),
+    "MPL-2.0": _short(*_versions("**Mozilla Public** License", "2.0"), *_versions("**MPL**", "2.0")),
+    "MPL-1.1": _short(*_versions("**Mozilla Public** License", "1.1"), *_versions("**MPL**", "1.1")),
+    "GPL": _short("**GNU General Public** License", "**GPL**"),
+    "GPL-2.0": _gnu("General Public", "GPL", "2"),
+    "GPL-3.0": _gnu("General Public", "GPL", "3"),
+    "LGPL": _short("**GNU Lesser General Public** License", "**GNU Library General Public** License", "**LGPL**"),
+    "LGPL-2.1": _gnu("Lesser General Public", "LGPL", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General Public", "LGPL", "3"),
+    "AGPL-3.0": _gnu("Affero General Public", "AGPL", "3"),
+    "CC0-1.0": _short("**CC0**", "**Creative Commons Zero**"),
+    "Unlicense": _short("**Unlicense**"),
     "all-rights-reserved": "All rights reserved.",
     "MIT-text": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -16,19 +67,30 @@ NOTICES = {
         "substantial portions of the Software."
     ),
     "Apache-2.0-header": (
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+        "Licensed under the **Apache** License, Version **2.0** (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
         "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS "
         "OF ANY KIND, either express or implied."
     ),
-    "GPL-3.0-header": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version."
-    ),
+    "GPL-3.0-header": _gnu_header("program", "General Public", "3"),
     "ISC-text": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies."
     ),
 }
+
+SPELLINGS = {
+    "BY": ["Attribution"],
+    "NC": ["NonCommercial", "Non-Commercial"],
+    "SA": ["ShareAlike", "Share Alike"],
+    "ND": ["NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"],
+}
+for _terms, _version in product(
+    ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"], ["1.0", "2.0", "2.5", "3.0", "4.0"]
+):
+    _names = [f"**Creative Commons {' '.join(x)} {_version}**" for x in product(*(SPELLINGS[t] for t in _terms.split("-")))]
+    NOTICES[f"CC-{_terms}-{_version}"] = [
+        *(f"This work is licensed under a {n} International License." for n in _names),
+        *_short(f"**CC {_terms} {_version}**", *_names),
+    ]

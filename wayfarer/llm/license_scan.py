@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -63,16 +63,44 @@ def align(text: list[int], template: list[int]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def marked_words(text: str) -> tuple[list[bytes], list[int]]:
+    """Words of a template, and the places of those between ``**``."""
+    words, marks = [], []
+    for i, part in enumerate(text.split("**")):
+        found = plain_words(part)
+        if i % 2:
+            marks += range(len(words), len(words) + len(found))
+        words += found
+    return words, marks
+
+
 class Templates:
-    """Templates as numbers of words, with the counts that rule out most documents."""
+    """Templates as numbers of words.
+
+    Those with marked words are looked for at these words. For the others,
+    counts of words rule out most documents.
+    """
 
-    def __init__(self, texts: dict[str, str], coverage: float):
+    def __init__(self, texts: dict[str, str | list[str]], coverage: float):
         self.coverage = coverage
-        self.names = list(texts)
-        words = [plain_words(t) for t in texts.values()]
-        self.numbers = {w: i for i, w in enumerate(dict.fromkeys(w for ws in words for w in ws))}
-        self.templates = [[self.numbers[w] for w in ws] for ws in words]
-        self.counts = np.stack([np.bincount(t, minlength=len(self.numbers)) for t in self.templates])
+        split = [(n, *marked_words(t)) for n, ts in texts.items() for t in ([ts] if isinstance(ts, str) else ts)]
+        # Digits tell versions apart, also those that no template has.
+        telling = {words[i] for _, words, marks in split for i in marks} | {b"%d" % i for i in range(10)}
+        self.numbers = {w: i for i, w in enumerate(dict.fromkeys([*sorted(telling), *(w for _, ws, _ in split for w in ws)]))}
+        self.n_telling = len(telling)
+        self.names, self.templates = [], []
+        self.marked: dict[int, list[tuple[str, list[int], list[int], list[int]]]] = defaultdict(list)
+        for name, words, marks in split:
+            template = [self.numbers[w] for w in words]
+            if marks:
+                places = [i for i in range(marks[0], marks[-1] + 1) if template[i] < self.n_telling]
+                key = [template[i] for i in places]
+                self.marked[key[0]].append((name, template, places, key))
+            else:
+                self.names.append(name)
+                self.templates.append(template)
+        self.counts = np.array([np.bincount(t, minlength=len(self.numbers)) for t in self.templates], np.int64)
+        self.counts = self.counts.reshape(-1, len(self.numbers))
         self.least = np.ceil(coverage * self.counts.sum(axis=1) - 1e-9)
 
     def find(self, text: str) -> list[tuple[str, float, int, int]]:
@@ -81,7 +109,42 @@ class Templates:
         have = np.bincount(own[own >= 0], minlength=len(self.numbers))
         # A template can't be covered by words that the text doesn't have.
         possible = np.flatnonzero(np.minimum(self.counts, have).sum(axis=1) >= self.least)
-        return [x for t in possible for x in self._occurrences(own, t)]
+        return [x for t in possible for x in self._occurrences(own, t)] + self._marked_occurrences(own)
+
+    def _marked_occurrences(self, own: np.ndarray) -> list[tuple[str, float, int, int]]:
+        """Places that have all marked words of a template, with no other template's marked word between them.
+
+        Where names share a word, as "MIT" and "MIT-0" do, the longest one counts.
+        """
+        at = np.flatnonzero((own >= 0) & (own < self.n_telling)).tolist()
+        telling = own[at].tolist()
+        best: dict[tuple[str, int], tuple[int, int, tuple[str, float, int, int]]] = {}
+        longest: dict[int, int] = defaultdict(int)
+        for i, word in enumerate(telling):
+            for name, template, places, key in self.marked.get(word, ()):
+                if telling[i : i + len(key)] != key:
+                    continue
+                pairs = self._around(own, at[i : i + len(key)], template, places)
+                if pairs and len(pairs) > best.get((name, i), (0,))[0]:
+                    found = (name, len(pairs) / len(template), min(pairs)[0], max(pairs)[0])
+                    best[name, i] = len(pairs), len(key), found
+                    for j in range(i, i + len(key)):
+                        longest[j] = max(longest[j], len(key))
+        return [x for (_, i), (_, n, x) in best.items() if max(longest[j] for j in range(i, i + n)) == n]
+
+    def _around(self, own: np.ndarray, at: list[int], template: list[int], places: list[int]) -> list[tuple[int, int]]:
+        """Pairs of equal words around the marked ones, or none if too few of the other words are there."""
+        if at[-1] - at[0] >= 2 * len(template):
+            return []
+        pairs, first, last = list(zip(at, places)), places[0], places[-1]
+        # Read backwards, the words nearest to the marked ones are paired first.
+        before = own[max(0, at[0] - 2 * first) : at[0]][::-1].tolist()
+        pairs += [(at[0] - 1 - i, first - 1 - j) for i, j in align(before, template[:first][::-1])]
+        ends = [*at[1:], at[-1] + 1 + 2 * (len(template) - 1 - last)], [*places[1:], len(template)]
+        for a, c, b, d in zip(at, places, *ends):
+            pairs += [(a + 1 + i, c + 1 + j) for i, j in align(own[a + 1 : b].tolist(), template[c + 1 : d])]
+        enough = len(pairs) - len(at) >= self.coverage * (len(template) - len(at)) - 1e-9
+        return pairs if enough and max(pairs)[0] - min(pairs)[0] < 2 * len(template) else []
 
     def _occurrences(self, own: np.ndarray, t: int) -> list[tuple[str, float, int, int]]:
         template, width = self.templates[t], 2 * len(self.templates[t])
@@ -101,7 +164,7 @@ class Templates:
 
 def find_licenses(
     docs: DataFrame,
-    templates: dict[str, str] | None = None,
+    templates: dict[str, str | list[str]] | None = None,
     coverage: float = 0.8,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -111,6 +174,9 @@ def find_licenses(
     Returns one row per place: ``doc_id``, ``license`` (the template's name),
     ``coverage``, ``first_word`` and ``last_word`` (counted from 0). A place is
     at most twice as long as its template. Case and punctuation don't count.
+    Template words between ``**`` tell licences apart: all of them must be there,
+    with no such word of another template between them, and ``coverage`` holds
+    for the remaining words. A licence may have several templates.
     Null and empty texts have no places; ids may be null or repeat; other
     columns are ignored.
     """
