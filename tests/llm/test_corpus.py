@@ -186,6 +186,51 @@ def test_a_notice_has_the_name_and_version_it_states(notice, name):
     assert [x[0] for x in search.find(f"{prose(20, 1)} {notice} {prose(20, 2)}")] == ([name] if name else [])
 
 
+BSD = """Copyright (c) 2020, A. Example
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY A. EXAMPLE "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""
+THIRD = """Neither the name of Example Ltd. nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission."""
+GNU = """This file is part of Example. It is free software; you can redistribute it and/or modify it under the terms of the
+GNU {} License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later
+version."""
+
+
+@pytest.mark.parametrize(
+    ("text", "name"),
+    [
+        (BSD.format(""), "BSD-2-Clause-text"),
+        (BSD.format("3. " + THIRD), "BSD-3-Clause-text"),
+        (BSD.format("* " + THIRD), "BSD-3-Clause-text"),
+        (GNU.format("General Public", 2), "GPL-2.0-header"),
+        (GNU.format("General Public", 3), "GPL-3.0-header"),
+        (GNU.format("Lesser General Public", 2.1), "LGPL-2.1-header"),
+        (GNU.format("Affero General Public", 3), "AGPL-3.0-header"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+         "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.", "MPL-2.0-header"),
+        ("To the extent possible under law, A. Example has waived all copyright and related or neighboring rights to this "
+         "work.", "CC0-1.0-header"),
+        ("This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy, modify, publish, "
+         "use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any "
+         "purpose, commercial or non-commercial, and by any means.", "Unlicense-text"),
+        *((f"This work is licensed under a Creative Commons Attribution{x} 4.0 International License.", f"CC-BY{y}-4.0")
+          for x, y in (("", ""), ("-ShareAlike", "-SA"), ("-NoDerivatives", "-ND"), ("-NonCommercial", "-NC"),
+                       ("-NonCommercial-ShareAlike", "-NC-SA"), ("-NonCommercial-NoDerivatives", "-NC-ND"))),
+    ],
+)
+def test_each_common_license_has_its_own_name(text, name):
+    """Holders and surrounding words are made up."""
+    found = {x[0] for x in license_scan.Templates(license_scan.NOTICES, 0.8).find(f"{prose(20, 1)}\n{text}\n{prose(20, 2)}")}
+    assert name in found
+    assert {x.removesuffix("-text").removesuffix("-header") for x in found} == {name.removesuffix("-text").removesuffix("-header")}
+
+
 def test_archives_store_a_payload_once(spark):
     big = "<p>" + "é" * 600 + "\r\n\r\nWARC/1.1\r\n"
     rows = [(1, "u", big, 0), (2, None, big, 0), (3, "a\r\nb", "small", 0), (4, "u", "small", 0), (5, "u", None, 0), (None, None, "", 0)]

@@ -7,6 +7,7 @@ clause that only it has.
 from itertools import product
 
 LEADS = ["Licensed under", "Released under", "Distributed under", "Available under", "Under the terms of the"]
+SHARED_TEXT = "Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed."
 
 
 def _short(*names: str) -> list[str]:
@@ -32,6 +33,33 @@ def _gnu_header(subject: str, name: str, version: str) -> str:
     )
 
 
+def _gnu_text(name: str, version: str, date: str) -> str:
+    return f"**GNU {name}** License **Version {version}**, {date} Free Software Foundation, Inc. {SHARED_TEXT}"
+
+
+def _bsd(clauses: list[str]) -> list[str]:
+    """The text with clauses after the second one, with and without their numbers."""
+    start = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: Redistributions of source code must retain the above copyright notice, this list "
+        "of conditions and the following disclaimer. Redistributions in **binary** form must reproduce the above "
+        "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+        "materials **provided** with the distribution."
+    )
+    end = "THIS SOFTWARE IS **PROVIDED** BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES"
+    numbered = [f"**{i}**. {c}" for i, c in enumerate(clauses, 3)]
+    return [" ".join([start, *x, end]) for x in ([clauses, numbered] if clauses else [clauses])]
+
+
+NO_ENDORSEMENT = (
+    "**Neither** the name of the copyright holder nor the names of its contributors may be used to **endorse** or "
+    "**promote** products derived from this software without specific prior written permission."
+)
+ADVERTISING = (
+    "All **advertising** materials mentioning features or use of this software must display the following "
+    "acknowledgement: This product includes software developed by the organization."
+)
+
 NOTICES: dict[str, str | list[str]] = {
     "MIT": ["Released under the **MIT** License.", *_short("**MIT** License")],
     "MIT-0": _short("**MIT-0**", "**MIT No Attribution**"),
@@ -73,7 +101,44 @@ NOTICES: dict[str, str | list[str]] = {
         "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS "
         "OF ANY KIND, either express or implied."
     ),
+    "Apache-2.0-text": (
+        "**Apache** License Version **2.0**, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, "
+        "REPRODUCTION, AND DISTRIBUTION"
+    ),
+    "BSD-2-Clause-text": _bsd([]),
+    "BSD-3-Clause-text": _bsd([NO_ENDORSEMENT]),
+    "BSD-4-Clause-text": _bsd([ADVERTISING, NO_ENDORSEMENT]),
+    "GPL-2.0-header": _gnu_header("program", "General Public", "2"),
     "GPL-3.0-header": _gnu_header("program", "General Public", "3"),
+    "LGPL-2.1-header": _gnu_header("library", "Lesser General Public", "2.1"),
+    "LGPL-3.0-header": _gnu_header("library", "Lesser General Public", "3"),
+    "AGPL-3.0-header": _gnu_header("program", "Affero General Public", "3"),
+    "GPL-2.0-text": _gnu_text("General Public", "2", "June 1991 Copyright (C) 1989, 1991"),
+    "GPL-3.0-text": _gnu_text("General Public", "3", "29 June 2007 Copyright (C) 2007"),
+    "LGPL-2.1-text": _gnu_text("Lesser General Public", "2.1", "February 1999 Copyright (C) 1991, 1999"),
+    "LGPL-3.0-text": _gnu_text("Lesser General Public", "3", "29 June 2007 Copyright (C) 2007"),
+    "AGPL-3.0-text": _gnu_text("Affero General Public", "3", "19 November 2007 Copyright (C) 2007"),
+    "MPL-2.0-header": (
+        "This Source Code Form is subject to the terms of the **Mozilla Public** License, v. **2.0**. If a copy of the MPL "
+        "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
+    ),
+    "MPL-2.0-text": (
+        "**Mozilla Public** License Version **2.0** 1. Definitions 1.1. \"Contributor\" means each individual or legal "
+        "entity that creates, contributes to the creation of, or owns Covered Software."
+    ),
+    "CC0-1.0-header": (
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."
+    ),
+    "CC0-1.0-text": (
+        "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights "
+        "(defined below) upon the creator and subsequent owner(s) (each and all, an \"owner\") of an original work of "
+        "authorship and/or a database (each, a \"Work\")."
+    ),
+    "Unlicense-text": (
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, "
+        "use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any "
+        "purpose, commercial or non-commercial, and by any means."
+    ),
     "ISC-text": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies."
@@ -94,3 +159,8 @@ for _terms, _version in product(
         *(f"This work is licensed under a {n} International License." for n in _names),
         *_short(f"**CC {_terms} {_version}**", *_names),
     ]
+    NOTICES[f"CC-{_terms}-{_version}-text"] = [
+        "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions "
+        f"of this {n} International Public License"
+        for n in _names
+    ]
