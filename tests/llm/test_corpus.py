@@ -157,6 +157,15 @@ def test_best_fit_keeps_all_capacities(rule):
     assert all(sum(x) <= 100 and len(x) <= 4 and sum(n * n for n in x) <= 5_000 for x in used.values())
 
 
+@pytest.mark.parametrize("first", [900, 1_100])
+def test_packing_does_not_depend_on_the_order_of_lengths(spark, first):
+    """One long and one short piece fill a sequence, however far apart they stand in the table."""
+    length = F.when(F.col("id") < 12_000, first).otherwise(2_000 - first).cast("long")
+    pieces = spark.range(0, 24_000, 1, 1).select(length.alias("length"))
+    made = pieces.mapInArrow(packing._pack((2_048, 2_048, 2_048**2), "norm"), "length long, sequence_id long, offset long")
+    assert made.select("sequence_id").distinct().count() == 12_000
+
+
 def test_licenses_are_found_wherever_they_stand(spark):
     mit = license_scan.NOTICES["MIT-text"]
     damaged = " ".join(w for i, w in enumerate(mit.split()) if i % 12)

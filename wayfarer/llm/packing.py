@@ -6,6 +6,7 @@ import json
 import math
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -20,7 +21,6 @@ from wayfarer.llm.merges import WordMerger, packed_by_line
 from wayfarer.llm.tables import id_and_text, saved
 
 PIECES_PER_TASK = 200_000
-OPEN_SEQUENCES = 4_096
 CACHED_WORDS = 400_000
 BLOCK_BYTES = 1 << 20  # of text whose new words are merged together
 # Words of visible ASCII characters without "<", which special tokens begin with, and their parts in lower case.
@@ -114,64 +114,97 @@ class BestFit:
     capacity it goes to the one where the rule scores best: ``norm``, the
     smallest weighted norm of what would be left, or ``dot``, the largest
     weighted dot product of what is left and what the piece uses.
+
+    Every sequence stays open until one of its capacities is used up. Those
+    with the same left are one group, scored once. Groups that can only take
+    pieces shorter than any so far wait outside the search, so it stays short
+    if pieces come by falling length.
     """
 
-    def __init__(self, capacity: tuple[float, float, float], weights=(1.0, 1e-6, 1e-3), rule: str = "norm"):
-        self.capacity = np.array(capacity, np.float64)
+    def __init__(self, capacity: tuple[int, int, int], weights=(1.0, 1e-6, 1e-3), rule: str = "norm"):
+        self.capacity = tuple(map(int, capacity))
         self.weights = np.array(weights, np.float64)
         self.rule = rule
-        self.left = np.empty((3, 2 * OPEN_SEQUENCES))
-        self.names = np.empty(2 * OPEN_SEQUENCES, np.int64)
-        self.open = self.made = 0
+        self.made = 0
+        self.shortest = self.capacity[0] + 1
+        self.waiting: dict[int, list[tuple[tuple[int, int, int], int]]] = defaultdict(list)
+        # Groups in the search: what is left, the same as shares of the capacities, the longest piece, the sequences.
+        self.groups: dict[tuple[int, int, int], int] = {}
+        self.left: list[tuple[int, int, int]] = []
+        self.shares = np.empty((3, 1024))
+        self.longest = np.empty(1024, np.int64)
+        self.names: list[list[int]] = []
 
     def place(self, length: int) -> tuple[int, int]:
         """Sequence and offset of a piece."""
-        need = np.array([length, 1.0, float(length) ** 2])
-        if (need > self.capacity).any():
+        need = (length, 1, length**2)
+        if any(n > c for n, c in zip(need, self.capacity)):
             raise ValueError(f"a piece of {length} tokens exceeds the capacity of an empty sequence")
-        left = self.left[:, : self.open]
-        fits = np.flatnonzero((left[0] >= need[0]) & (left[1] >= 1) & (left[2] >= need[2]))
+        while self.shortest > length:
+            self.shortest -= 1
+            for left, name in self.waiting.pop(self.shortest, ()):
+                self._open(left, name)
+        fits = np.flatnonzero(self.longest[: len(self.left)] >= length)
         if len(fits):
-            rest, part = left[:, fits], (need / self.capacity)[:, None]
-            if self.rule == "norm":
-                score = -(self.weights[:, None] * ((rest / self.capacity[:, None]) - part) ** 2).sum(axis=0)
-            else:
-                score = (self.weights[:, None] * (rest / self.capacity[:, None]) * part).sum(axis=0)
-            at = fits[np.argmax(score)]
+            part = np.array([n / c for n, c in zip(need, self.capacity)])[:, None]
+            rest = self.shares[:, fits]
+            score = -self.weights @ (rest - part) ** 2 if self.rule == "norm" else self.weights @ (rest * part)
+            left, name = self._take(int(fits[np.argmax(score)]))
         else:
-            if self.open == self.left.shape[1]:
-                self._close()
-            at = self.open
-            self.left[:, at], self.names[at] = self.capacity, self.made
-            self.open, self.made = self.open + 1, self.made + 1
-        offset = int(self.capacity[0] - self.left[0, at])
-        name = int(self.names[at])
-        self.left[:, at] -= need
-        if self.left[0, at] < 1:  # full
-            self.open -= 1
-            self.left[:, at], self.names[at] = self.left[:, self.open], self.names[self.open]
-        return name, offset
-
-    def _close(self) -> None:
-        """Keep the emptier half open."""
-        keep = np.argsort(-self.left[0, : self.open], kind="stable")[:OPEN_SEQUENCES]
-        self.left[:, : len(keep)], self.names[: len(keep)] = self.left[:, keep], self.names[keep]
-        self.open = len(keep)
-
-
-def _pack(capacity: tuple[float, float, float], rule: str):
+            left, name = self.capacity, self.made
+            self.made += 1
+        rest = tuple(a - n for a, n in zip(left, need))
+        longest = self._longest(rest)
+        if longest >= self.shortest:
+            self._open(rest, name)
+        elif longest:
+            self.waiting[longest].append((rest, name))
+        return name, self.capacity[0] - left[0]
+
+    @staticmethod
+    def _longest(left: tuple[int, int, int]) -> int:
+        """Length of the longest piece that still fits."""
+        return min(left[0], math.isqrt(left[2])) if left[1] else 0
+
+    def _open(self, left: tuple[int, int, int], name: int) -> None:
+        at = self.groups.setdefault(left, len(self.left))
+        if at == len(self.left):
+            if at == len(self.longest):
+                self.shares = np.concatenate([self.shares, self.shares], axis=1)
+                self.longest = np.concatenate([self.longest, self.longest])
+            self.left.append(left)
+            self.names.append([])
+            self.shares[:, at] = [a / c for a, c in zip(left, self.capacity)]
+            self.longest[at] = self._longest(left)
+        self.names[at].append(name)
+
+    def _take(self, at: int) -> tuple[tuple[int, int, int], int]:
+        """One sequence of a group. The last group takes the place of an empty one."""
+        left, name = self.left[at], self.names[at].pop()
+        if not self.names[at]:
+            del self.groups[left]
+            last_left, last_names, last = self.left.pop(), self.names.pop(), len(self.left)
+            if at != last:
+                self.left[at], self.names[at], self.groups[last_left] = last_left, last_names, at
+                self.shares[:, at], self.longest[at] = self.shares[:, last], self.longest[last]
+        return left, name
+
+
+def _pack(capacity: tuple[int, int, int], rule: str):
     def run(batches):
         from pyspark import TaskContext
 
         first = TaskContext.get().partitionId() << 40
-        bins = BestFit(capacity, rule=rule)
-        for batch in batches:
-            lengths = batch.column("length").to_numpy()
-            names, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
-            for i in np.argsort(-lengths, kind="stable").tolist():
-                names[i], offsets[i] = bins.place(int(lengths[i]))
-            columns = [*batch.columns, pa.array(names + first), pa.array(offsets)]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "sequence_id", "offset"])
+        held = list(batches)
+        if not held:
+            return
+        pieces, bins = pa.Table.from_batches(held), BestFit(capacity, rule=rule)
+        lengths = pieces.column("length").to_numpy()
+        names, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
+        for i in np.argsort(-lengths, kind="stable").tolist():
+            names[i], offsets[i] = bins.place(int(lengths[i]))
+        placed = pieces.append_column("sequence_id", pa.array(names + first)).append_column("offset", pa.array(offsets))
+        yield from placed.to_batches()
 
     return run
 
@@ -199,7 +232,7 @@ def pack_documents(
     are ignored.
 
     Tokens are counted once and saved; only lengths take part in packing, with
-    up to PIECES_PER_TASK pieces to a task.
+    up to PIECES_PER_TASK pieces to a task, which places the longest first.
     """
     capacity = (tokens, max_documents or tokens, max_attention or tokens**2)
     pieces = saved(
