@@ -36,13 +36,10 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut 200-byte strings that occur more than once; ``n_chars`` counts what is left.
 
-    Bytes of a character that a cut has split are dropped with it.
+    A character that a cut would split is dropped with it.
     """
     others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    rest, partial = F.col("rest").cast("string"), F.lit(chr(0xFFFD))
-    whole = F.replace(F.make_valid_utf8(rest), partial, F.lit(""))
-    text = F.when(F.col("n_removed") == 0, rest).otherwise(whole)
-    cut = repeated_text.remove_repeats(docs, others=others).withColumn("text", text)
+    cut = repeated_text.remove_repeats(docs, others=others, whole_characters=True).withColumn("text", F.col("rest").cast("string"))
     return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

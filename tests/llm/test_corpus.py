@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from wayfarer.llm import (
     byte_bpe,
     exact_dedup,
@@ -124,6 +125,15 @@ def test_repeated_passages(docs, texts, monkeypatch):
     assert {r.doc_id: bytes(r.rest) for r in got} == want
 
 
+def test_cuts_drop_split_characters_and_no_others(spark):
+    """Made-up texts: the passage repeats with the last byte of the letter before it; one text has a replacement character."""
+    passage = prose(80, 8)
+    rows = [(0, "one \ufffd é" + passage + " end", 0), (1, "two ĩ" + passage, 0), (2, "three \ufffd", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    got = corpus_pipeline.without_repeated_passages(spark, docs, "").collect()
+    assert {r.doc_id: (r.text, r.n_chars) for r in got} == {0: ("one \ufffd  end", 10), 1: ("two ", 4), 2: ("three \ufffd", 7)}
+
+
 def test_repeats_in_anchors_that_need_several_shards(spark, monkeypatch):
     monkeypatch.setattr(repeated_text, "SHARD_REGIONS", 3)
     passage = prose(12, 7)[:60]

@@ -288,7 +288,16 @@ def _merge_shards(table: pa.Table) -> pa.Table:
     )
 
 
-def _cut(length: int, others: list[str]):
+def _whole_characters(data: bytes, start: int, end: int) -> tuple[int, int]:
+    """The stretch with all bytes of the UTF-8 characters at its edges."""
+    while 0 < start < len(data) and data[start] & 0xC0 == 0x80:
+        start -= 1
+    while end < len(data) and data[end] & 0xC0 == 0x80:
+        end += 1
+    return start, end
+
+
+def _cut(length: int, others: list[str], whole_characters: bool):
     """Remove the bytes that the given windows cover."""
 
     def run(batches):
@@ -298,6 +307,11 @@ def _cut(length: int, others: list[str]):
                 data = text.as_py().encode()
                 kept, at, removed, n = [], 0, 0, 0
                 for start, end in _joined(spans or [], length):
+                    if whole_characters:
+                        start, end = _whole_characters(data, start, end)
+                        if n and start <= at:  # only parts of characters lay between
+                            removed, at = removed + end - at, end
+                            continue
                     kept.append(data[at:start])
                     removed, n, at = removed + end - start, n + 1, end
                 kept.append(data[at:])
@@ -325,7 +339,12 @@ def _joined(spans: list[dict], length: int):
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text", others: tuple[str, ...] = ()
+    docs: DataFrame,
+    length: int = 200,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    others: tuple[str, ...] = (),
+    whole_characters: bool = False,
 ) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that starts anywhere else as well.
 
@@ -334,7 +353,9 @@ def remove_repeats(
     of ``docs``: the id under its own name, the columns named in ``others``,
     ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
     ``rest``, the other bytes joined. Null and short texts stay as they are.
-    Ids may be null or repeat; columns not named are ignored.
+    Ids may be null or repeat; columns not named are ignored. With
+    ``whole_characters``, a character that a cut would split is removed whole,
+    so that ``rest`` is valid UTF-8.
 
     Only text that can repeat reaches a suffix array. Each window of ``length``
     bytes has an anchor, the smallest hash among the grams inside it, so equal
@@ -393,5 +414,5 @@ def remove_repeats(
     return (
         own.join(spans, "row_id", "left")
         .select(*named, "_text", "spans")
-        .mapInArrow(_cut(length, named), kinds + "n_bytes long, n_removed long, n_spans long, rest binary")
+        .mapInArrow(_cut(length, named, whole_characters), kinds + "n_bytes long, n_removed long, n_spans long, rest binary")
     )
