@@ -3,8 +3,9 @@
 A byte-pair encoder looks at a whole word before it can name the first token.
 For a given merge list, though, bytes further than a fixed distance to the
 right can never change a token: ``sufficient_lookahead`` computes such a
-distance. A word of any length is therefore encoded through a small buffer,
-and each token is emitted as soon as that many bytes follow it.
+distance. A long word is therefore encoded through a small buffer, and each
+token is emitted as soon as that many bytes follow it. Words that fit into the
+buffer are merged whole, many at once, which gives the same tokens.
 """
 
 from __future__ import annotations
