@@ -12,6 +12,7 @@ from wayfarer.llm import (
     near_dedup,
     packing,
     repeated_text,
+    secret_scan,
     token_shards,
     toxicity,
     vector_search,
@@ -76,3 +77,8 @@ def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     path = shared_work_dir(spark, "shards")
     written = token_shards.write_shards(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), path)
     return written.join(token_shards.checksums(token_shards.read_shards(spark, path)), "slot")
+
+
+def credential_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document, with the weak ones that belong to a credential."""
+    return secret_scan.span_digests(secret_scan.find_secrets(read_table(spark, data_dir, "documents")))
