@@ -10,6 +10,7 @@ from wayfarer.functions.times import (
     shift_minutes,
     utc_date_of_ms,
     utc_hour_of_ms,
+    wall_time_of_ms,
     weekday_name,
 )
 
@@ -27,5 +28,6 @@ __all__ = [
     "utc_date_of_ms",
     "utc_hour_of_ms",
     "valid_point",
+    "wall_time_of_ms",
     "weekday_name",
 ]

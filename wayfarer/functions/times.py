@@ -79,3 +79,13 @@ def utc_date_of_ms(ms: str | Column) -> Column:
 def utc_hour_of_ms(ms: str | Column) -> Column:
     """UTC hour of day, 0 to 23, of an epoch-millisecond instant."""
     return F.floor(F.pmod(_col(ms), F.lit(MS_PER_DAY)) / MS_PER_HOUR).cast("int")
+
+
+def wall_time_of_ms(ms: str | Column, tz: str = "UTC") -> Column:
+    """What a clock in the time zone ``tz`` shows at an epoch-millisecond instant, daylight saving included.
+
+    ``tz`` is an IANA name such as ``America/New_York``; an unknown one is an
+    error. The result is a ``timestamp_ntz`` in whole seconds.
+    """
+    utc = F.timestamp_add("SECOND", F.floor(_col(ms) / 1000), _epoch_ntz())
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)

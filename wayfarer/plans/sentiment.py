@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.text import space_tokens
+from wayfarer.functions.times import wall_time_of_ms, weekday_name
 from wayfarer.operators.lexicon import (
     build_lexicon,
     checked_lexicon,
@@ -83,6 +84,20 @@ def hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.select("hour", "n_tweets", "score")
 
 
+def weekly_mood(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
+    """Tweets and score per weekday and hour over all US cities, on the clock of the time zone ``tz``."""
+    tweets = us_city_tweets(load_tweets(spark, data_dir))
+    local = tweets.withColumn("local_time", wall_time_of_ms("created_ms", tz))
+    local = local.withColumn("weekday", weekday_name("local_time")).withColumn("hour", F.hour("local_time"))
+    g = group_sentiment(local, lexicon(spark, data_dir), ["weekday", "hour"])
+    return g.select("weekday", "hour", "n_tweets", "score")
+
+
+def weekly_mood_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly rhythm of sentiment in US cities as a clock in New York shows it."""
+    return weekly_mood(spark, data_dir, tz="America/New_York")
+
+
 def city_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily tweets and score per US city."""
     g = group_sentiment(_city_tweets(spark, data_dir), lexicon(spark, data_dir), ["city", "day"])
