@@ -28,7 +28,7 @@ def test_clock_shows_daylight_saving(zoned, tz):
     instants = [1457848799999, 1457848800000, 1478411999000, 1478412000000, 0, -1, 1467331200123]
     rows = zoned.createDataFrame([(ms,) for ms in instants], "ms long").select("ms", wall_time_of_ms("ms", tz).alias("t")).collect()
     for r in rows:
-        assert r.t == dt.datetime.fromtimestamp(r.ms // 1000, ZoneInfo(tz)).replace(tzinfo=None)
+        assert r.t == (dt.datetime(1970, 1, 1, tzinfo=dt.UTC) + dt.timedelta(milliseconds=r.ms)).astimezone(ZoneInfo(tz)).replace(tzinfo=None)
 
 
 def test_an_unknown_zone_is_an_error(spark):

@@ -85,7 +85,7 @@ def wall_time_of_ms(ms: str | Column, tz: str = "UTC") -> Column:
     """What a clock in the time zone ``tz`` shows at an epoch-millisecond instant, daylight saving included.
 
     ``tz`` is an IANA name such as ``America/New_York``; an unknown one is an
-    error. The result is a ``timestamp_ntz`` in whole seconds.
+    error. The result is a ``timestamp_ntz`` that keeps the milliseconds.
     """
-    utc = F.timestamp_add("SECOND", F.floor(_col(ms) / 1000), _epoch_ntz())
+    utc = F.timestamp_add("MILLISECOND", _col(ms), _epoch_ntz())
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)

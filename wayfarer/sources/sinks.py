@@ -71,6 +71,13 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/wayfarer-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def saved_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder in shared storage and read it back, for results that several steps use."""
+    path = shared_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def split_write(df: DataFrame, flag: str, path: str, yes: str, no: str) -> tuple[str, str]:
     """Write ``df`` once, split by a boolean column into two sub-tables.
 
