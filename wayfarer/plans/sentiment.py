@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wayfarer.functions.geo import valid_point
 from wayfarer.functions.text import space_tokens
 from wayfarer.functions.times import wall_time_of_ms, weekday_name
 from wayfarer.operators.lexicon import (
@@ -25,6 +26,7 @@ from wayfarer.operators.lexicon import (
 )
 from wayfarer.operators.nearest import assign_nearest_city
 from wayfarer.operators.paths import usable_checkins
+from wayfarer.operators.proximity import labels_near
 from wayfarer.sources.sinks import write_delimited_text
 from wayfarer.sources.tables import load_checkins, load_cities, load_tweets, load_word_lists
 
@@ -226,3 +228,21 @@ def city_sentiment_vs_activity_trend(spark: SparkSession, data_dir: str) -> Data
         F.coalesce("n_tweets", F.lit(0)).alias("n_tweets"),
         "score",
     )
+
+
+NEAR_KM = 0.5
+
+
+def venue_category_mood(spark: SparkSession, data_dir: str, max_km: float = NEAR_KM) -> DataFrame:
+    """Sentiment of English posts written within ``max_km`` of each category of venue.
+
+    A post counts once for a category, however many check-ins are near. Posts
+    are scored and added up by point first, so that only points are matched.
+    """
+    tweets = load_tweets(spark, data_dir).where((F.col("lang") == "en") & valid_point())
+    moods = group_sentiment(tweets, lexicon(spark, data_dir), ["lat", "lon"])
+    venues = load_checkins(spark, data_dir).where(valid_point() & (F.col("category") != "")).withColumnRenamed("category", "label")
+    near = labels_near(tweets, venues, max_km)
+    g = near.join(moods, ["lat", "lon"]).groupBy(F.col("label").alias("category"))
+    sums = g.agg(F.sum("n_tweets").alias("n_tweets"), F.sum("score").alias("score"))
+    return sums.withColumn("mean_score", F.col("score") / F.col("n_tweets"))
