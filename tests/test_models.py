@@ -44,15 +44,15 @@ def test_clusters_assign_each_point_to_its_nearest_centre(spark, small_dir):
 
 
 def test_next_city_model_beats_the_most_popular_destination(spark, data_root):
-    d = f"{data_root}/sf0.01"
-    model = models.next_city_model(spark, d)
+    d = f"{data_root}/sf0.1"
+    model = models.next_city_model(spark, d).cache()
     m = model.agg(F.sum("n_test").alias("n"), F.sum(F.col("test_accuracy") * F.col("n_test")).alias("hits")).first()
     steps = models.city_moves(spark, d).withColumn("_test", models._held_out(F.col("session_id")))
     train, test = steps.where(~F.col("_test")), steps.where(F.col("_test"))
     top = train.groupBy("next_city", "next_country").count().orderBy(F.desc("count")).first()
     baseline = test.where((F.col("next_city") == top["next_city"]) & (F.col("next_country") == top["next_country"])).count()
     assert m["n"] == test.count()
-    assert m["hits"] >= baseline
+    assert m["hits"] > baseline
     probs = model.where(F.col("probability").isNotNull()).select("probability").collect()
     assert all(0 < r[0] <= 1 for r in probs)
 
