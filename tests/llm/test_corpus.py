@@ -330,7 +330,7 @@ def test_words_merged_together_equal_the_tokenizer():
     texts = ["", "aaa aaaa AAAAA", "!!!'s??? it's IT'S ''s 12 345 don't'd'll", "a<|endoftext|>b <|endoftext|>", "É ΑΣ naïve", "x" * 500, "a\0b  \n c"]
     for name, encode in (
         ("word_bpe_49k.json", lambda own: own.encode(texts)),
-        ("byte_bpe_50k.json", lambda own: (b"".join(own.encode(t)) for t in own.prepared(texts))),
+        ("byte_bpe_50k.json", lambda own: (b"".join(own.encode(*t)) for t in own.prepared(texts))),
     ):
         path = tokenizer_file(name)
         own = packing.WordTokenizer(path) if name.startswith("word") else byte_bpe.BytePairCodec(path)

@@ -33,9 +33,11 @@ SPACES = "".join(
 STRETCH = rf" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
 # The split pattern of byte-level vocabularies.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CACHED_STRETCHES = 400_000
-SHORT = 40  # characters of a stretch that is remembered
-BLOCK_CHARS = 1 << 20  # of text whose new stretches are merged together
+CACHED_UNITS = 400_000
+SHORT = 40  # characters of a unit that is remembered
+BLOCK = 1 << 16  # characters of a text that are encoded at once
+BLOCK_CHARS = 1 << 20  # of text whose new units are merged together
+VISIBLE = re.compile(rf"\n?[^{SPACES}]+").fullmatch
 
 
 def byte_letters() -> dict[str, int]:
@@ -91,7 +93,8 @@ class BytePairCodec:
         )
         self.words = regex.compile(WORDS)
         self.stretches = re.compile(STRETCH)
-        self.cache: dict[str, bytes] = {}
+        self.cache: dict[str, bytes] = {}  # ids of units, with the space before them
+        self.line_feed = self.byte_ids[10].to_bytes(4, "little")
 
     def merge(self, word: bytes) -> list[int]:
         """Token ids of a complete word: join the pair of lowest rank until none is left."""
@@ -141,55 +144,78 @@ class BytePairCodec:
             return self.merge(data)
         return self.stream(data[i : i + step] for i in range(0, len(data), step))
 
-    def stretch_ids(self, stretch: str) -> bytes:
-        """Packed ids of one stretch, remembered while the bounded cache has room."""
-        ids = [i for word in self.words.findall(stretch) for i in self.word_ids(word)]
-        packed = np.array(ids, "<u4").tobytes()
-        if len(stretch) <= SHORT:
-            if len(self.cache) >= CACHED_STRETCHES:
-                self.cache.clear()
-            self.cache[stretch] = packed
-        return packed
-
-    def learn(self, stretches: Iterable[str]) -> None:
-        """Remember the ids of short stretches not seen before; all their words are merged together."""
-        if len(self.cache) >= CACHED_STRETCHES:
+    def stretch_ids(self, text: str) -> bytes:
+        """Packed ids of a text without special tokens, stretch by stretch."""
+        words = (word for stretch in self.stretches.findall(text) for word in self.words.findall(stretch))
+        return b"".join(np.array(list(self.word_ids(word)), "<u4").tobytes() for word in words)
+
+    @staticmethod
+    def _units(text: str) -> list[str]:
+        """The text between single spaces; a line feed begins a unit of its own and takes no space before it."""
+        return text.replace("\n", " \n").split(" ")
+
+    def learn(self, units: set[str]) -> None:
+        """Remember the ids of short units not seen before; all their words are merged together."""
+        if len(self.cache) >= CACHED_UNITS:
             self.cache.clear()
-        fresh = [s for s in stretches if s not in self.cache and len(s) <= SHORT and not s.isspace()]
+        # Units with other white space in them are left to the slower way.
+        fresh = [u for u in units.difference(self.cache) if len(u) <= SHORT and VISIBLE(u)]
         if fresh:
-            # Visible stretches hold no line feed, so one after each tells where its words end.
-            parts = [word.encode() for word in self.words.findall("\n".join(fresh) + "\n")]
-            self.cache.update(zip(fresh, packed_by_line(self.merge_all, parts)))
+            # Without its line feed at the start a unit holds none, so one after each tells where its words end.
+            lines = "\n".join([u[1:] if u[0] == "\n" else " " + u for u in fresh])
+            ids = packed_by_line(self.merge_all, [word.encode() for word in self.words.findall(lines + "\n")])
+            self.cache.update((u, self.line_feed + x if u[0] == "\n" else x) for u, x in zip(fresh, ids))
 
-    def prepared(self, texts: Iterable[str]) -> Iterator[str]:
-        """The same texts, after learning the stretches of the next BLOCK_CHARS or more of them together."""
+    def prepared(self, texts: Iterable[str]) -> Iterator[tuple[str, list[str] | None]]:
+        """Each text with its units, after learning those of the next BLOCK_CHARS or more together.
+
+        A text of more than one block comes without units, so that they are never held at once.
+        """
         held, size = [], 0
         for text in texts:
-            held.append(text)
+            held.append((text, self._units(text) if len(text) <= BLOCK else None))
             size += len(text)
             if size > BLOCK_CHARS:
-                self.learn(self._stretches_of(held))
-                yield from held
+                yield from self._learned(held)
                 held, size = [], 0
-        self.learn(self._stretches_of(held))
-        yield from held
+        yield from self._learned(held)
 
-    def _stretches_of(self, texts: list[str]) -> set[str]:
-        return {s for text in texts for block in self._blocks(text) for s in self.stretches.findall(block)}
+    def _learned(self, held: list[tuple[str, list[str] | None]]) -> list[tuple[str, list[str] | None]]:
+        self.learn(set().union(*(units for _, units in held if units)))
+        return held
 
-    def encode(self, text: str) -> Iterator[bytes]:
+    def encode(self, text: str, units: list[str] | None = None) -> Iterator[bytes]:
         """Ids of a text, as little-endian 32-bit integers, in blocks of bounded size."""
         parts = self.split_special.split(text) if self.split_special and "<" in text else [text]
-        get, fresh = self.cache.get, self.stretch_ids
+        if units and len(parts) == 1:
+            yield self._block_ids(text, units)
+            return
         for part in parts:
             if part in self.special:
                 yield self.special[part].to_bytes(4, "little")
                 continue
-            for start in self._blocks(part):
-                yield b"".join([get(s) or fresh(s) for s in self.stretches.findall(start)])
+            for block in self._blocks(part):
+                units = self._units(block)
+                self.learn(set(units))
+                yield self._block_ids(block, units)
+
+    def _block_ids(self, block: str, units: list[str]) -> bytes:
+        """Ids of a text from those of its units, or as a whole where white space of several characters belongs together."""
+        first, rest = units[0], units[1:]
+        if first and rest and first[-1] in SPACES:
+            return self.stretch_ids(block)
+        ids = list(map(self.cache.get, rest))
+        if None in ids:
+            for i, unit in enumerate(rest):
+                if ids[i] is None:
+                    inside = unit.removeprefix("\n")
+                    if not inside or inside[0] in SPACES or inside[-1] in SPACES:
+                        return self.stretch_ids(block)
+                    ids[i] = self.stretch_ids(unit if unit[0] == "\n" else " " + unit)
+        return self.stretch_ids(first) + b"".join(ids)
 
     @staticmethod
-    def _blocks(text: str, size: int = 1 << 16) -> Iterator[str]:
+    def _blocks(text: str, size: int = BLOCK) -> Iterator[str]:
         """Cut a long text before single spaces between visible characters, where no stretch is cut."""
         start = 0
         while len(text) - start > size:
@@ -233,12 +259,12 @@ def round_trip(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", tex
         own = codec(tokenizer_path)
         for batch in batches:
             rows = []
-            for text in own.prepared(t.as_py() for t in batch.column("text")):
+            for text, units in own.prepared(t.as_py() for t in batch.column("text")):
                 ids, plain, n = hashlib.sha256(), hashlib.sha256(), 0
 
                 def blocks():
                     nonlocal n
-                    for block in own.encode(text):
+                    for block in own.encode(text, units):
                         ids.update(block)
                         n += len(block) // 4
                         yield block
@@ -263,7 +289,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     def run(batches):
         own = codec(tokenizer_path)
         for batch in batches:
-            ids = [b"".join(own.encode(t)) for t in own.prepared(t.as_py() for t in batch.column("text"))]
+            ids = [b"".join(own.encode(*t)) for t in own.prepared(t.as_py() for t in batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return id_and_text(docs, id_col, text_col).mapInArrow(run, "doc_id long, ids binary")

@@ -55,12 +55,12 @@ class WordTokenizer:
         """Remember the packed little-endian 32-bit ids of words not seen before."""
         if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
-        fresh = [w for w in words if w not in self.cache]
+        fresh = words.difference(self.cache)
         plain = PLAIN_WORD.findall(b"\n".join(fresh))
         if plain:
             parts = WORD_PARTS.findall(b"\n".join(plain).lower() + b"\n")
             self.cache.update(zip(plain, packed_by_line(self.merge, parts)))
-        others = [w for w in fresh if w not in self.cache]
+        others = list(fresh.difference(plain))
         found = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
         self.cache.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(others, found))
 

@@ -64,9 +64,9 @@ def _sequences(path: str, length: int, end_id: int):
 
         for batch in batches:
             texts = own.prepared(text.as_py() for text in batch.column("text"))
-            for doc, text in zip(batch.column("doc_id").to_pylist(), texts):
+            for doc, (text, units) in zip(batch.column("doc_id").to_pylist(), texts):
                 docs.append((doc, len(held)))
-                for block in own.encode(text):
+                for block in own.encode(text, units):
                     held += np.frombuffer(block, "<u4").astype("<u2").tobytes()
                 held += end
                 if len(held) > 512 * width:
