@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -134,6 +135,27 @@ def test_cuts_drop_split_characters_and_no_others(spark):
     assert {r.doc_id: (r.text, r.n_chars) for r in got} == {0: ("one \ufffd  end", 10), 1: ("two ", 4), 2: ("three \ufffd", 7)}
 
 
+def test_stages_keep_columns_of_any_name(spark):
+    """Made-up documents whose other columns are named like those the stages use themselves."""
+    names = ["_row_id", "row_id", "row", "rest", "spans", "n_bytes", "n_removed", "_text", "named", "kept", "keep_id", "bucket", "a.b", "to`p"]
+    passage = prose(80, 9)
+    texts = [prose(60, 1), prose(60, 1), passage + prose(30, 2), prose(30, 3) + " " + passage, None, prose(60, 4)]
+    near = " ".join(prose(200, 5).split()[:-1] + ["changed"])
+    rows = [(i, t, *[f"{name} {i}" for name in names]) for i, t in enumerate([*texts, prose(200, 5), near])]
+    schema = T.StructType([T.StructField("doc_id", T.LongType()), *[T.StructField(c, T.StringType()) for c in ["text", *names]]])
+    docs, chain = spark.createDataFrame(rows, schema), toxicity.fit_chain([], {"toxic": np.empty(0)})
+    for stage, ids in (
+        (lambda d: toxicity.drop_toxic(d, chain), {0, 1, 2, 3, 4, 5, 6, 7}),
+        (lambda d: corpus_pipeline.without_exact_copies(spark, d, ""), {1, 2, 3, 4, 5, 6, 7}),
+        (lambda d: corpus_pipeline.without_near_copies(spark, d, ""), {0, 2, 3, 4, 5, 6}),
+        (lambda d: corpus_pipeline.without_repeated_passages(spark, d, ""), {0, 1, 2, 3, 4, 5, 6, 7}),
+    ):
+        left = stage(docs)
+        assert left.columns == docs.columns
+        assert {(r[0], *r[2:]) for r in left.collect()} == {(r[0], *r[2:]) for r in rows if r[0] in ids}
+    assert packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json")).count() == 8
+
+
 def test_repeats_in_anchors_that_need_several_shards(spark, monkeypatch):
     monkeypatch.setattr(repeated_text, "SHARD_REGIONS", 3)
     passage = prose(12, 7)[:60]
@@ -297,6 +319,9 @@ def test_training_shards_hold_every_token_once(spark, docs, texts):
     slots = {r.slot: r.doc_ids for r in made.collect()}
     records = {r.slot: np.frombuffer(r.ids, "<u2") for r in token_shards.read_shards(spark, path, length=64, per_shard=50).collect()}
     assert sorted(slots) == sorted(records) == list(range(len(slots)))
+    for start in (1, 50, 99, len(slots)):
+        later = token_shards.read_shards(spark, path, length=64, per_shard=50, start=start)
+        assert sorted(r.slot for r in later.select("slot").collect()) == list(range(start, len(slots)))
     assert set().union(*slots.values()) == set(range(len(texts)))
     own = Tokenizer.from_file(file)
     want = Counter(i for t in texts for i in own.encode(t or "", add_special_tokens=False).ids)

@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from wayfarer.llm.tables import ROW, saved, with_row_ids
+from wayfarer.llm.tables import saved, with_row_ids
 
 GRAM = 40  # bytes of an anchor
 SHARD_BYTES = 1_000_000  # of text in one suffix array
@@ -297,13 +298,13 @@ def _whole_characters(data: bytes, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
-def _cut(length: int, others: list[str], whole_characters: bool):
+def _cut(length: int, whole_characters: bool):
     """Remove the bytes that the given windows cover."""
 
     def run(batches):
         for batch in batches:
             out = []
-            for text, spans in zip(batch.column("_text"), batch.column("spans").to_pylist()):
+            for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist()):
                 data = text.as_py().encode()
                 kept, at, removed, n = [], 0, 0, 0
                 for start, end in _joined(spans or [], length):
@@ -318,8 +319,8 @@ def _cut(length: int, others: list[str], whole_characters: bool):
                 out.append((len(data), removed, n, b"".join(kept)))
             size, removed, n, rest = zip(*out) if out else [()] * 4
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in others), *(pa.array(x, pa.int64()) for x in (size, removed, n)), pa.array(rest, pa.binary())],
-                [*others, "n_bytes", "n_removed", "n_spans", "rest"],
+                [batch.column("named"), *(pa.array(x, pa.int64()) for x in (size, removed, n)), pa.array(rest, pa.binary())],
+                ["named", "n_bytes", "n_removed", "n_spans", "rest"],
             )
 
     return run
@@ -353,7 +354,8 @@ def remove_repeats(
     of ``docs``: the id under its own name, the columns named in ``others``,
     ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
     ``rest``, the other bytes joined. Null and short texts stay as they are.
-    Ids may be null or repeat; columns not named are ignored. With
+    Ids may be null or repeat; columns not named are ignored, and those named
+    may have any name but that of a result column. With
     ``whole_characters``, a character that a cut would split is removed whole,
     so that ``rest`` is valid UTF-8.
 
@@ -365,11 +367,15 @@ def remove_repeats(
     array; an anchor with very many different regions gets several shards,
     whose windows are then looked up among each other.
     """
-    named = [id_col, *others]
+    clashing = {"n_bytes", "n_removed", "n_spans", "rest"}.intersection([id_col, *others])
+    if clashing:
+        raise ValueError(f"the result has columns of its own named {', '.join(sorted(clashing))}")
     own = with_row_ids(docs, id_col).select(
-        *named, F.col(ROW).alias("row_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text")
+        "row_id",
+        F.struct(*[F.col("row")[c].alias(c) for c in [id_col, *others]]).alias("named"),
+        F.coalesce(F.col("row")[text_col], F.lit("")).alias("text"),
     )
-    texts = own.select("row_id", F.col("_text").alias("text"))
+    texts = own.select("row_id", "text")
     anchors = saved(
         texts.mapInArrow(_anchors(length), "row_id long, anchor long, start long, windows long, times long"),
         "anchors",
@@ -410,9 +416,7 @@ def remove_repeats(
         .groupBy("row_id")
         .agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
     )
-    kinds = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in own.select(*named).schema)
-    return (
-        own.join(spans, "row_id", "left")
-        .select(*named, "_text", "spans")
-        .mapInArrow(_cut(length, named, whole_characters), kinds + "n_bytes long, n_removed long, n_spans long, rest binary")
-    )
+    counts = [T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")]
+    schema = T.StructType([own.schema["named"], *counts, T.StructField("rest", T.BinaryType())])
+    cut = own.join(spans, "row_id", "left").select("named", "text", "spans").mapInArrow(_cut(length, whole_characters), schema)
+    return cut.select("named.*", "n_bytes", "n_removed", "n_spans", "rest")

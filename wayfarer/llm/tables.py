@@ -6,7 +6,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.sources.sinks import shared_work_dir
@@ -25,18 +25,20 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
-ROW = "_row_id"
+def whole_row(df: DataFrame) -> Column:
+    """All columns of ``df`` as the struct ``row``, so that their names can't clash with others."""
+    return F.struct(*[F.col(f"`{c.replace('`', '``')}`") for c in df.columns]).alias("row")
 
 
 def with_row_ids(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with a number in ``_row_id`` that no two rows share.
+    """``row_id``, a number that no two rows share, and ``row`` with all columns of ``docs``, whatever their names.
 
     The id itself serves where it is unique. If ids repeat or are missing, the rows are numbered in a saved copy.
     """
     ids = docs.select(F.col(id_col).cast("long").alias("id"))
     if ids.groupBy("id").count().filter("count > 1 or id is null").isEmpty():
-        return docs.withColumn(ROW, F.col(id_col).cast("long"))
-    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+        return docs.select(F.col(id_col).cast("long").alias("row_id"), whole_row(docs))
+    return saved(docs.select(F.monotonically_increasing_id().alias("row_id"), whole_row(docs)), "numbered")
 
 
 FILTER_BITS = 1 << 25

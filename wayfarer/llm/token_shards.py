@@ -95,11 +95,13 @@ def write_shards(
     go on in order. Documents follow each other in a sequence with ``end_id``
     after each; only the last sequence of an input partition is filled up with
     it. Null and empty texts are one end token. Ids may be null or repeat;
-    other columns are ignored.
+    other columns are ignored. A vocabulary with ids over 65,535 is refused.
 
     Returns one row per sequence: ``slot``, ``shard`` and ``doc_ids`` (documents
     with tokens in it).
     """
+    if max(codec(tokenizer_path).token_bytes) >= 1 << 16:
+        raise ValueError("token ids of this vocabulary don't fit into 16 bits")
     made = saved(
         id_and_text(docs, id_col, text_col).mapInArrow(
             _sequences(tokenizer_path, length, end_id), "part long, number long, doc_ids array<long>, ids binary"
@@ -135,21 +137,27 @@ def write_shards(
     return ordered(["doc_ids"])
 
 
-def read_shards(spark: SparkSession, path: str, length: int = 2048, per_shard: int = SEQUENCES_PER_SHARD) -> DataFrame:
-    """``slot`` and ``ids`` (packed 16-bit ids) of every record under ``path``."""
+def read_shards(
+    spark: SparkSession, path: str, length: int = 2048, per_shard: int = SEQUENCES_PER_SHARD, start: int = 0
+) -> DataFrame:
+    """``slot`` and ``ids`` (packed 16-bit ids) of every record under ``path`` from slot ``start`` on.
+
+    To resume a training run, ``start`` is the number of sequences it has seen.
+    Earlier shards are not read.
+    """
     stride = 2 * length + len(END)
 
     def run(batches):
         for batch in batches:
             for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content")):
                 data = memoryview(content.as_buffer())
-                for at in range(0, len(data), 512 * stride):
+                for at in range(max(0, start - shard * per_shard) * stride, len(data), 512 * stride):
                     ids = [bytes(data[i : i + 2 * length]) for i in range(at, min(len(data), at + 512 * stride), stride)]
                     slots = np.arange(len(ids)) + shard * per_shard + at // stride
                     yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(ids, pa.binary())], ["slot", "ids"])
 
-    files = spark.read.format("binaryFile").load(path).select(F.col("shard").cast("long").alias("shard"), "content")
-    return files.mapInArrow(run, "slot long, ids binary")
+    files = spark.read.format("binaryFile").load(path).filter(F.col("shard") >= start // per_shard)
+    return files.select(F.col("shard").cast("long").alias("shard"), "content").mapInArrow(run, "slot long, ids binary")
 
 
 def checksums(records: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.llm.tables import id_and_text
+from wayfarer.llm.tables import id_and_text, whole_row
 from wayfarer.llm.words import hashes, plain_words
 
 FEATURES = 1 << 18
@@ -177,7 +177,8 @@ def drop_toxic(docs: DataFrame, chain: Chain, threshold: float = 0.5, text_col:
 
     def run(batches):
         for batch in batches:
-            found = (features(t.as_py() or "") for t in batch.column(text_col))
+            found = (features(t.as_py() or "") for t in batch.column("text"))
             yield batch.filter(pa.array([not len(x) or chain.predict(x)[-1] < threshold for x in found], pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    rows = docs.select(whole_row(docs), F.col(text_col).alias("text"))
+    return rows.mapInArrow(run, rows.schema).select("row.*")
