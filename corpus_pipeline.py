@@ -7,11 +7,13 @@ places in training sequences. ``run`` applies all of them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.llm import exact_dedup, near_dedup, packing, repeated_text, toxicity
-from wayfarer.llm.tables import ROW, read_table, saved, tokenizer_file, with_row_ids
+from wayfarer.llm.tables import read_table, saved, tokenizer_file, with_row_ids
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,16 +23,20 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text, that with the largest id (the last row, where ids repeat or are missing)."""
-    rows = with_row_ids(docs)
-    kept = exact_dedup.mark_copies(rows, id_col=ROW).filter("kept").select(F.col("doc_id").alias(ROW))
-    return rows.join(kept, ROW, "left_semi").select(docs.columns)
+    return kept_rows(docs, exact_dedup.mark_copies)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares at least 80 percent of its five-word shingles."""
+    return kept_rows(docs, lambda rows: near_dedup.near_duplicates(rows, shingle_words=5))
+
+
+def kept_rows(docs: DataFrame, mark: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``mark`` reports as ``kept``, given their ``doc_id`` and ``text``."""
     rows = with_row_ids(docs)
-    kept = near_dedup.near_duplicates(rows, shingle_words=5, id_col=ROW).filter("kept").select(F.col("doc_id").alias(ROW))
-    return rows.join(kept, ROW, "left_semi").select(docs.columns)
+    marked = mark(rows.select(F.col("row_id").alias("doc_id"), "row.text"))
+    kept = marked.filter("kept").select(F.col("doc_id").alias("row_id"))
+    return rows.join(kept, "row_id", "left_semi").select("row.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +44,11 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     A character that a cut would split is dropped with it.
     """
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    cut = repeated_text.remove_repeats(docs, others=others, whole_characters=True).withColumn("text", F.col("rest").cast("string"))
-    return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    rows = with_row_ids(docs).select("row_id", "row", "row.text")
+    cut = repeated_text.remove_repeats(rows, id_col="row_id", others=("row",), whole_characters=True)
+    text = F.col("rest").cast("string")
+    new = {"text": text, "n_chars": F.char_length(text).cast("long")}
+    return cut.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
