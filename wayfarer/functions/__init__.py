@@ -8,6 +8,7 @@ from wayfarer.functions.times import (
     format_wall_time,
     parse_utc_time,
     shift_minutes,
+    timestamp_of,
     utc_date_of_ms,
     utc_hour_of_ms,
     wall_time_of_ms,
@@ -25,6 +26,7 @@ __all__ = [
     "parse_utc_time",
     "shift_minutes",
     "space_tokens",
+    "timestamp_of",
     "utc_date_of_ms",
     "utc_hour_of_ms",
     "valid_point",

@@ -43,8 +43,7 @@ def parse_utc_time(text: str | Column) -> Column:
     """
     s = _col(text)
     instant = F.try_to_timestamp(F.concat(s, F.lit(" +0000")), F.lit("yyyy-M-d H:m:s Z"))
-    wall = F.timestamp_add("SECOND", F.unix_seconds(instant), _epoch_ntz())
-    return F.when(s.rlike(UTC_TIME_PATTERN) & ~s.startswith("0000"), wall)
+    return F.when(s.rlike(UTC_TIME_PATTERN) & ~s.startswith("0000"), timestamp_of(F.unix_seconds(instant)))
 
 
 def _epoch_ntz() -> Column:
@@ -56,6 +55,11 @@ def epoch_seconds(ts_ntz: str | Column) -> Column:
     return F.timestamp_diff("SECOND", _epoch_ntz(), _col(ts_ntz))
 
 
+def timestamp_of(seconds: str | Column) -> Column:
+    """The ``timestamp_ntz`` that lies this many seconds after 1970-01-01 00:00:00."""
+    return F.timestamp_add("SECOND", _col(seconds), _epoch_ntz())
+
+
 def shift_minutes(ts_ntz: str | Column, minutes: str | Column) -> Column:
     """Add signed minutes to a wall time, with no zone or daylight rules."""
     return F.timestamp_add("MINUTE", _col(minutes), _col(ts_ntz))

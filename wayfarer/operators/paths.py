@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.geo import haversine_km, valid_point
-from wayfarer.functions.times import epoch_seconds, parse_utc_time
+from wayfarer.functions.times import epoch_seconds, parse_utc_time, timestamp_of
 
 ORDER_KEY = ["utc_s", "checkin_id", "lat", "lon"]
 DEFAULT_BUCKET_SECONDS = 86_400
@@ -87,12 +87,18 @@ def with_previous(
     ``prev`` is a struct of the preceding usable row's ``utc_s, checkin_id,
     lat, lon`` and the ``carry`` columns, NULL for the first row of a key.
     The row's own columns are kept.
+
+    A bucket's summary is its last row, taken after the rows were shuffled and
+    numbered. As long as the caller uses no columns besides the key, the order
+    key and ``carry``, rows and summaries come from one shuffle of one scan.
     """
     carry = list(carry or [])
-    rows = _bucketed(usable, bucket_seconds).withColumn("_rec", _record(carry))
+    # The join below drops null keys. Said here, it filters rows and summaries alike, so that they share a shuffle.
+    rows = _bucketed(usable, bucket_seconds).where(F.col(key).isNotNull() & F.col("_bucket").isNotNull())
     w = Window.partitionBy(key, "_bucket").orderBy(*ORDER_KEY)
-    rows = rows.withColumn("_pos", F.row_number().over(w)).withColumn("_lag", F.lag("_rec").over(w))
-    per_bucket = rows.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"), F.max("_rec").alias("_last"))
+    rows = rows.withColumn("_pos", F.row_number().over(w)).withColumn("_lag", F.lag(_record(carry)).over(w))
+    last = rows.withColumn("_next_s", F.lead("utc_s").over(w)).where(F.col("_next_s").isNull())
+    per_bucket = last.select(key, "_bucket", F.col("_pos").alias("_n"), _record(carry).alias("_last"))
     wb = Window.partitionBy(key).orderBy("_bucket")
     per_bucket = per_bucket.select(
         key,
@@ -110,12 +116,12 @@ def with_previous(
 
 def session_legs(usable: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """``session_id, seq, checkin_id, utc_ts, lat, lon, leg_km`` per usable row."""
-    rows = with_previous(usable.select("session_id", *ORDER_KEY, "utc_ts"), bucket_seconds=bucket_seconds)
+    rows = with_previous(usable.select("session_id", *ORDER_KEY), bucket_seconds=bucket_seconds)
     return rows.select(
         "session_id",
         "seq",
         "checkin_id",
-        "utc_ts",
+        timestamp_of("utc_s").alias("utc_ts"),
         "lat",
         "lon",
         haversine_km(F.col("prev.lat"), F.col("prev.lon"), "lat", "lon").alias("leg_km"),
