@@ -299,6 +299,22 @@ def test_vector_search_is_exact(spark):
     assert {tuple(r) for r in got} == want
 
 
+def test_vector_search_with_ties_repeats_and_lengths(spark):
+    """More equal vectors than are asked for, repeated ids, large components, two lengths and empty tables."""
+    rng = np.random.default_rng(4)
+    rows = [(i, [7, -7, 100_000]) for i in range(40)] + [(i % 60, rng.integers(-(10**6), 10**6, 3).tolist()) for i in range(40, 200)]
+    rows += [(5, [7, -7, 100_000])] * 9 + [(i, [i, 1]) for i in range(300, 304)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>").repartition(3)
+    queries = spark.createDataFrame([r for r in rows if r[0] in (0, 5, 41, 300)], table.schema)
+    got = Counter(map(tuple, vector_search.top_k(table, queries, k=4).collect()))
+    want = Counter()
+    for q, v in [r for r in rows if r[0] in (0, 5, 41, 300)]:
+        scores = sorted((-sum(a * b for a, b in zip(v, w)), i) for i, w in rows if i != q and len(v) == len(w))
+        want.update((q, rank, i, -score) for rank, (score, i) in enumerate(scores[:4], 1))
+    assert got == want
+    assert vector_search.top_k(table, queries.limit(0)).count() == vector_search.top_k(table.limit(0), queries).count() == 0
+
+
 def test_toxicity_chain_on_held_out_rows():
     rng = random.Random(4)
     # Made-up categories: "mean" needs one of two words; "cruel" goes with "mean" and a third word.
