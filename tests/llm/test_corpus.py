@@ -22,6 +22,7 @@ from wayfarer.llm import (
     near_dedup,
     packing,
     repeated_text,
+    tables,
     token_shards,
     toxicity,
     vector_search,
@@ -285,6 +286,25 @@ def test_archives_store_a_payload_once(spark):
                    5: (0, "response", None), None: (0, "response", None)}
 
 
+@pytest.mark.parametrize("bits", [64, 1 << 25])
+def test_archives_of_many_pages(spark, monkeypatch, bits):
+    """Also with a bitmap so small that most pages are taken for revisits at first."""
+    monkeypatch.setattr(tables, "FILTER_BITS", bits)
+    html = {i: ("copy " * 300 if i % 3 == 0 else f"{i % 50} " * 400 if i % 3 == 1 else f"short {i % 7}") for i in range(300)}
+    pages = spark.createDataFrame([(i, "u", t) for i, t in html.items()], "page_id long, url string, html string")
+    path = tempfile.mkdtemp() + "/archive"
+    warc.write_archives(pages, path, "2024-01-01T00:00:00Z")
+    got = sorted(map(tuple, warc.resolved_records(warc.read_archives(spark, path)).collect()), key=lambda r: r[0])
+    want = []
+    for i, t in html.items():
+        keeper = max(j for j, other in html.items() if other == t) if len(t) >= 1000 else i
+        kind = ("response", None) if keeper == i else ("revisit", keeper)
+        want.append((i, len(t), hashlib.sha1(t.encode()).hexdigest(), *kind))
+    assert got == want
+    warc.write_archives(pages.limit(0), path + "-empty", "2024-01-01T00:00:00Z")
+    assert warc.read_archives(spark, path + "-empty").count() == 0
+
+
 def test_vector_search_is_exact(spark):
     rng = np.random.default_rng(3)
     rows = [(i, rng.normal(size=8).round(1).tolist()) for i in range(300)]

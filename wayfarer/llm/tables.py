@@ -50,6 +50,15 @@ def mostly_in(rows: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFr
     Ids are marked in a bitmap of fixed size that goes to every task. Before a
     join with ``ids`` it keeps most rows that will not match out of the shuffle.
     """
+    return _by_mark(rows, ids, id_col, 1)
+
+
+def surely_not_in(rows: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows that :func:`mostly_in` leaves out: none of their ids is in ``ids``."""
+    return _by_mark(rows, ids, id_col, 0)
+
+
+def _by_mark(rows: DataFrame, ids: DataFrame, id_col: str, mark: int) -> DataFrame:
     place = F.pmod(F.xxhash64(id_col), F.lit(FILTER_BITS))
     marks = (
         ids.select((place / 64).cast("int").alias("at"), F.expr("1L").alias("one"), (place % 64).cast("int").alias("bit"))
@@ -65,7 +74,7 @@ def mostly_in(rows: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFr
         for batch in batches:
             at = batch.column(batch.num_columns - 1).to_numpy()
             hit = (sent.value[at // 64] >> (at % 64)) & 1
-            yield batch.select(batch.schema.names[:-1]).filter(pa.array(hit == 1))
+            yield batch.select(batch.schema.names[:-1]).filter(pa.array(hit == mark))
 
     return rows.withColumn("_place", F.coalesce(place, F.lit(0))).mapInArrow(run, rows.schema)
 

@@ -10,9 +10,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfarer.llm.tables import mostly_in, saved, surely_not_in
+
 END = "\r\n\r\n"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS_PER_FILE = 2_000
+SALTS = 32
 
 
 def _record_id(page_id: Column, digest: Column) -> Column:
@@ -28,44 +31,68 @@ def _field(name: str, value: Column) -> Column:
     return F.concat(F.lit(f"{name}: "), F.regexp_replace(value, r"[\r\n]+", " "), F.lit("\r\n"))
 
 
-def resolve_revisits(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
-    """Decide for each page whether its payload is stored or refers to another page's.
-
-    ``pages`` has ``page_id``, ``url`` and ``html``. Adds ``payload_digest``
-    (SHA-1 of the UTF-8 payload), ``payload_bytes`` and ``refers_to``: the
-    largest page id with an equal payload of at least ``min_bytes``, null for
-    pages that are stored themselves. Only digests are grouped, with a partial
-    result per task, so many copies of one payload are no hot group.
-    """
+def _with_digest(pages: DataFrame) -> DataFrame:
+    """``page_id``, ``url`` and ``html`` with ``payload_digest``, ``payload_bytes`` and ``page_key``, made of page id and digest."""
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
         F.col("url").cast("string").alias("url"),
         F.coalesce(F.col("html"), F.lit("")).alias("html"),
     )
-    digested = rows.withColumn("payload_digest", F.sha1(F.col("html").cast("binary"))).withColumn(
-        "payload_bytes", F.octet_length("html").cast("long")
-    )
-    originals = (
-        digested.filter(F.col("payload_bytes") >= min_bytes)
-        .groupBy("payload_digest", "payload_bytes")
-        .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
-        .filter("copies > 1")
-        .drop("copies")
-    )
-    return digested.join(originals, ["payload_digest", "payload_bytes"], "left").withColumn(
-        "refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original"))
+    rows = rows.withColumn("payload_digest", F.sha1(F.col("html").cast("binary")))
+    rows = rows.withColumn("payload_bytes", F.octet_length("html").cast("long"))
+    page = F.coalesce(F.col("page_id").cast("string"), F.lit(""))
+    return rows.withColumn("page_key", F.concat_ws(":", page, "payload_digest"))
+
+
+def resolve_revisits(headers: DataFrame, min_bytes: int = 1000) -> DataFrame:
+    """The headers whose payload another page holds, with that page as ``refers_to``.
+
+    ``headers`` has ``page_id``, ``payload_digest`` (SHA-1 of the UTF-8 payload)
+    and ``payload_bytes``. Of the pages with one payload of at least
+    ``min_bytes``, that with the largest id is the original; the others are
+    returned, a page without an id among them. If none has an id, all are
+    stored. The headers of one payload are
+    dealt over SALTS keys, so that very many copies don't meet in one task.
+    """
+    key = ["payload_digest", "payload_bytes"]
+    large = headers.filter(F.col("payload_bytes") >= min_bytes)
+    originals = large.groupBy(*key).agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies")).filter("copies > 1")
+    originals = originals.select(*key, "refers_to", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    salted = large.withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(SALTS)).cast("int"))
+    return salted.join(originals, [*key, "salt"]).drop("salt").filter(
+        F.col("refers_to").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("refers_to"))
     )
 
 
+def _responses(pages: DataFrame, headers: DataFrame, revisits: DataFrame) -> DataFrame:
+    """The pages that are no revisits. Only pages that a bitmap of the revisits confuses with one are shuffled."""
+    sure = surely_not_in(pages, revisits, "page_key")
+    confused = mostly_in(headers, revisits, "page_key").join(revisits, "page_key", "left_anti")
+    confused = saved(confused.select("page_key").distinct(), "confused")
+    if confused.isEmpty():
+        return sure
+    unsure = mostly_in(mostly_in(pages, revisits, "page_key"), confused, "page_key")
+    return sure.unionByName(unsure.join(confused, "page_key", "left_semi"))
+
+
 def write_archives(pages: DataFrame, path: str, date: str, min_bytes: int = 1000) -> None:
     """Write one record per page to gzip-compressed WARC files under ``path``, each payload once.
 
+    ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored.
     Every record gets a new header. Copies of a payload become revisit records
     that name the stored response. Each file is a plain sequence of records.
-    Null payloads are empty; pages without a URL get one made of their id.
+    Null payloads are empty; pages without a URL get one made of their id. An
+    empty table gives archives without records.
     ``date`` is the capture time to record, such as 2024-05-01T00:00:00Z.
+
+    Digests and sizes alone decide which pages are revisits. Their records need
+    no payload, and the others are written where they are read.
     """
-    resolved = resolve_revisits(pages, min_bytes)
+    digested = _with_digest(pages)
+    headers = saved(digested.drop("html"), "headers")
+    revisits = saved(resolve_revisits(headers, min_bytes), "revisits")
+    resolved = _responses(digested, headers, revisits).withColumn("refers_to", F.lit(None).cast("long"))
+    resolved = resolved.unionByName(revisits.withColumn("html", F.lit("")))
     digest, revisit = F.col("payload_digest"), F.col("refers_to").isNotNull()
     page = F.coalesce(F.col("page_id").cast("string"), F.lit(""))
     http = F.concat(
