@@ -347,6 +347,27 @@ def test_toxicity_chain_on_held_out_rows():
     assert (found[:, 0] == mean[1000:]).mean() > 0.97 and (found[:, 1] == cruel[1000:]).mean() > 0.97
 
 
+def test_degrees_of_toxicity_in_two_languages(spark):
+    """Made-up abuse: each language has three such words, and a toxic text holds one to three of them."""
+    rng = random.Random(6)
+    abuse = [["zork", "blarg", "vexo"], ["ñumb", "krätz", "ölpf"]]
+    rows = []
+    for i in range(3_000):
+        n = rng.choice([0, 0, 0, 0, 1, 2, 3])
+        own = [w + "aé"[i % 2] for w in rng.choices(WORDS, k=30)]
+        rows.append((i, " ".join(own + rng.sample(abuse[i % 2], n)), int(n > 0), n))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, held int")
+    chain = toxicity.train_on_labels(docs, docs.filter("doc_id < 2000"))
+    assert chain.categories == ["strong", "toxic", "severe"]
+    later = toxicity.score_toxicity(docs.filter("doc_id >= 2000"), chain).join(docs.select("doc_id", "toxic", "held"), "doc_id").collect()
+    for language in (0, 1):
+        own = [r for r in later if r.doc_id % 2 == language]
+        assert np.mean([r.rejected == (r.toxic == 1) for r in own]) > 0.97
+        assert np.mean([(r.strong_probability >= 0.5) == (r.held > 1) for r in own]) > 0.95
+    kept = {r.doc_id for r in toxicity.drop_toxic(docs, chain).collect()}
+    assert {r.doc_id for r in later if not r.rejected} == {i for i in kept if i >= 2000}
+
+
 def test_training_shards_hold_every_token_once(spark, docs, texts):
     for n in (1, 2, 5, 1_000, 4_097):
         assert sorted(token_shards.training_order(np.arange(n), n, key=9)) == list(range(n))

@@ -18,10 +18,6 @@ FOLDS = 3
 LEAST_DOCUMENTS = 4  # a word in fewer documents of the sample is no feature
 LEAST_SIGNAL = 4.0  # standard deviations by which a word's share of marked documents must differ from chance
 
-# Words that mark two kinds of abuse in documents labelled as toxic: names for a person, and contempt.
-INSULTS = ["clown", "idiot", "loser", "moron", "scum"]
-CONTEMPT = ["disgusting", "pathetic", "stupid", "trash", "worthless"]
-
 
 def features(text: str) -> np.ndarray:
     """Distinct feature numbers of a text's words."""
@@ -118,8 +114,27 @@ def fit_chain(words: list[np.ndarray], labels: dict[str, np.ndarray], folds: int
     return Chain(list(labels), models, held_out)
 
 
+def degrees(words: list[np.ndarray], toxic: np.ndarray) -> dict[str, np.ndarray]:
+    """Three categories of labelled documents, by how much of what marks toxic ones they hold.
+
+    A word marks toxic documents if it occurs in clearly more of them than chance
+    would have it, in whatever language. Of the toxic documents, ``strong`` ones
+    hold more of these words than the lowest third does, ``severe`` ones more
+    than the lower two thirds. ``toxic`` is the label itself.
+    """
+    if not toxic.any():
+        return {"strong": toxic, "toxic": toxic, "severe": toxic}
+    columns, doc = np.concatenate(words), np.repeat(np.arange(len(words)), [len(w) for w in words])
+    share = toxic.mean()
+    seen, marked = np.bincount(columns, minlength=FEATURES), np.bincount(columns, toxic[doc], FEATURES)
+    marking = (seen >= LEAST_DOCUMENTS) & (marked - seen * share > LEAST_SIGNAL * np.sqrt(seen * share * (1 - share)))
+    held = np.bincount(doc, marking[columns], len(words))
+    strong, severe = np.quantile(held[toxic], [1 / 3, 2 / 3])
+    return {"strong": toxic & (held > strong), "toxic": toxic, "severe": toxic & (held > severe)}
+
+
 def train_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> Chain:
-    """A chain for the categories ``insult``, ``contempt`` and ``toxic``.
+    """A chain for the categories of :func:`degrees`: ``strong``, ``toxic`` and ``severe``, in this order.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1, null rows are left out).
     About ``max_rows`` labelled documents are taken by a hash of their id; only
@@ -129,56 +144,55 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING
     share = min(1.0, max_rows / max(1, known.count()))
     part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share)
     sample = known.filter(part).limit(2 * max_rows)
-    kinds = [{f: None for f in features(" ".join(words)).tolist()} for words in (INSULTS, CONTEMPT)]
 
     def run(batches):
         for batch in batches:
-            found = [features(t.as_py()) for t in batch.column("text")]
-            marks = [[any(f in kind for f in x.tolist()) for x in found] for kind in kinds]
-            columns = [batch.column("toxic"), pa.array(found, pa.list_(pa.int64())), *(pa.array(m, pa.bool_()) for m in marks)]
-            yield pa.RecordBatch.from_arrays(columns, ["toxic", "words", "insult", "contempt"])
+            found = pa.array([features(t.as_py()) for t in batch.column("text")], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), found], ["toxic", "words"])
 
     rows = (
         id_and_text(docs, "doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
         .select(F.col("toxic").cast("int").alias("toxic"), "text")
-        .mapInArrow(run, "toxic int, words array<long>, insult boolean, contempt boolean")
+        .mapInArrow(run, "toxic int, words array<long>")
         .toArrow()
     )
-    toxic = rows["toxic"].to_numpy() == 1
-    mark = lambda name: np.array(rows[name].to_pylist(), bool) & toxic
     words = [np.asarray(x.values) for x in rows["words"]]
-    return fit_chain(words, {"insult": mark("insult"), "contempt": mark("contempt"), "toxic": toxic})
+    return fit_chain(words, degrees(words, rows["toxic"].to_numpy() == 1))
 
 
-def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
+def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5, category: str = "toxic") -> DataFrame:
     """Probability of each category of the chain for every document.
 
     One row per row of ``docs``: ``doc_id``, a column for each category, and
-    ``rejected``, whether the last category reaches ``threshold``. Null and
+    ``rejected``, whether ``category`` reaches ``threshold``. Null and
     empty texts have no words and are never rejected. Ids may be null or
     repeat; other columns are ignored.
     """
     names = [f"{c}_probability" for c in chain.categories]
+    deciding = chain.categories.index(category)
 
     def run(batches):
         for batch in batches:
             found = [features(t.as_py()) for t in batch.column("text")]
             scores = np.array([chain.predict(x) if len(x) else [0.0] * len(names) for x in found]).reshape(-1, len(names))
-            columns = [batch.column("doc_id"), *(pa.array(s) for s in scores.T), pa.array(scores[:, -1] >= threshold)]
+            columns = [batch.column("doc_id"), *(pa.array(s) for s in scores.T), pa.array(scores[:, deciding] >= threshold)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", *names, "rejected"])
 
     schema = ", ".join(["doc_id long", *(f"{n} double" for n in names), "rejected boolean"])
     return id_and_text(docs, "doc_id", "text").mapInArrow(run, schema)
 
 
-def drop_toxic(docs: DataFrame, chain: Chain, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, chain: Chain, threshold: float = 0.5, text_col: str = "text", category: str = "toxic"
+) -> DataFrame:
     """The rows of ``docs`` whose text isn't rejected, unchanged and without a shuffle."""
+    deciding = chain.categories.index(category)
 
     def run(batches):
         for batch in batches:
             found = (features(t.as_py() or "") for t in batch.column("text"))
-            yield batch.filter(pa.array([not len(x) or chain.predict(x)[-1] < threshold for x in found], pa.bool_()))
+            yield batch.filter(pa.array([not len(x) or chain.predict(x)[deciding] < threshold for x in found], pa.bool_()))
 
     rows = docs.select(whole_row(docs), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, rows.schema).select("row.*")
