@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -132,3 +134,38 @@ def test_colocation_links_across_midnight_and_nearby_points(spark):
     )
     comps = {r.user_id: r.component_id for r in connected_components(user_links(df, 0.1, 3600)).collect()}
     assert comps == {1: 1, 2: 1, 5: 5, 6: 5, 9: 9, 10: 9}
+
+
+def test_colocation_finds_links_in_every_direction(spark):
+    import random
+
+    from wayfarer.operators.colocation import connected_components, user_links
+
+    rng = random.Random(5)
+    centres = [(0.0, 0.0), (47.3, 8.5), (-33.9, 179.9999), (89.9995, 10.0), (-60.0, -180.0)]
+    rows = []
+    for user in range(400):  # made-up rows a few hundred metres and some hours around each centre
+        lat, lon = rng.choice(centres)
+        lon += rng.uniform(-0.003, 0.003) / max(0.01, math.cos(math.radians(lat)))
+        rows.append((user, 1_500_000_000 + rng.randrange(40_000), lat + rng.uniform(-0.0005, 0.003) * (-1 if lat > 80 else 1), (lon + 180) % 360 - 180))
+    df = spark.createDataFrame(rows, "user_id long, utc_s long, lat double, lon double")
+    expected = {user: component for user, (component, _) in _brute_components(spark, df).items()}
+    got = {r.user_id: r.component_id for r in connected_components(user_links(df, 0.1, 3600)).collect()}
+    assert got == expected and len(set(expected.values())) > 20
+
+
+def test_colocation_does_not_pair_points_of_different_days(spark):
+    from threading import Timer
+
+    from wayfarer.operators.colocation import user_links
+
+    # Made-up rows: 30,000 points within 60 m, each visited on a day of its own. All pairs would be 900 million.
+    df = spark.range(30_000).selectExpr(
+        "id as user_id", "id * 86400 as utc_s", "48D + id * 1e-8D as lat", "2D + (id % 173) * 1e-6D as lon", "id as rid"
+    )
+    stop = Timer(60, spark.sparkContext.cancelAllJobs)
+    stop.start()
+    try:
+        assert user_links(df, 0.1, 3600).isEmpty()
+    finally:
+        stop.cancel()

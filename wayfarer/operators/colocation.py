@@ -5,120 +5,93 @@ Two usable rows (valid time and point) are *close* when they lie at most
 rows of two different users are close.
 
 Emitting every close pair would be quadratic at a busy venue, so links are
-thinned without changing the connected components: for every pair of points
-(A, B) within ``max_km`` (A = B included), each row at A is linked only to
-the latest row at B before it in (time, id) order, if that row is within
-``max_s``. On the merged time line of two points, rows within ``max_s`` of
-each other are joined by a chain of such consecutive links, so the thinned
-graph has exactly the components of the full one, and every user in a
-component with another user has a direct link.
-
-Point pairs are found with a grid on 3-D unit vectors whose cell side is the
-chord of ``max_km``, so close points share a cell or touch one (no seam at
-longitude 180 or the poles). The per-pair time lines are cut into daily
-buckets, each bucket also holding the last ``max_s`` of the day before, so a
-venue holding a large share of all rows is spread over many tasks.
+thinned without changing the connected components:
+
+* Rows in one small cube of space and one slot of time are all close, so each
+  of their users is linked only to the smallest one, the *leader*.
+* What is left are rows of different cubes or slots. They are looked for only
+  in the surroundings of each row in space and time, and link the leaders.
+
+Cubes divide the space around the unit sphere, so there is no seam at
+longitude 180 or the poles. Each row is copied to the few large cubes that its
+surroundings reach into, however many other points lie there: what is shuffled
+grows with the rows, not with the density of a city.
 """
 
 from __future__ import annotations
 
-import itertools
+import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.geo import EARTH_RADIUS_KM, haversine_km
-
-BUCKET_SECONDS = 86_400
-
-
-def _unit(lat: str, lon: str) -> tuple[F.Column, F.Column, F.Column]:
-    p, l = F.radians(lat), F.radians(lon)
-    return F.cos(p) * F.cos(l), F.cos(p) * F.sin(l), F.sin(p)
-
-
-def close_point_pairs(points: DataFrame, max_km: float) -> DataFrame:
-    """Ordered pairs of distinct-or-equal points (``a_lat, a_lon, b_lat, b_lon``) within ``max_km``."""
-    side = max_km / EARTH_RADIUS_KM * 1.0001
-    x, y, z = _unit("lat", "lon")
-    cells = points.select(
-        "lat",
-        "lon",
-        F.floor(x / side).alias("cx"),
-        F.floor(y / side).alias("cy"),
-        F.floor(z / side).alias("cz"),
-    )
-    offsets = F.array(
-        *[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(k).alias("k")) for i, j, k in itertools.product((-1, 0, 1), repeat=3)]
-    )
-    probes = cells.select("lat", "lon", "cx", "cy", "cz", F.explode(offsets).alias("o")).select(
-        F.col("lat").alias("a_lat"),
-        F.col("lon").alias("a_lon"),
-        (F.col("cx") + F.col("o.i")).alias("cx"),
-        (F.col("cy") + F.col("o.j")).alias("cy"),
-        (F.col("cz") + F.col("o.k")).alias("cz"),
+from wayfarer.operators import components
+from wayfarer.sources.sinks import saved_table
+
+# Sides of the searched blocks: in distances of max_km, and in slots of max_s.
+# Larger ones need fewer copies of a row and more comparisons.
+BLOCK_REACH = 8
+BLOCK_SLOTS = 4
+
+
+def _axes() -> list[Column]:
+    """The point ``lat``, ``lon`` on the unit sphere."""
+    p, l = F.radians("lat"), F.radians("lon")
+    return [F.cos(p) * F.cos(l), F.cos(p) * F.sin(l), F.sin(p)]
+
+
+def _spots(rows: DataFrame, chord: float, max_s: int) -> DataFrame:
+    """Rows with their ``slot`` of time and ``leader``, the smallest user of their small cube in that slot."""
+    side = chord / math.sqrt(3) * 0.9999  # no two points of a cube are farther apart than the chord
+    cube = [F.floor(x / side) for x in _axes()]
+    # A slot holds max_s + 1 whole seconds, so its rows are at most max_s apart.
+    rows = rows.select("user_id", "utc_s", "lat", "lon", F.floor(F.col("utc_s") / (max_s + 1)).alias("slot"))
+    return rows.withColumn("leader", F.min("user_id").over(Window.partitionBy(*cube, "slot")))
+
+
+def _links_between_spots(spots: DataFrame, chord: float, max_km: float, max_s: int) -> DataFrame:
+    """``a, b``: leaders of close rows that don't share a leader."""
+    # Rows of one point, slot and leader are close to the same others as their first and last one.
+    spots = spots.groupBy("lat", "lon", "slot", "leader").agg(F.min("utc_s").alias("first"), F.max("utc_s").alias("last"))
+    reach = chord * 1.0001
+    side = reach * BLOCK_REACH
+    # Blocks are told apart by a hash; what meets by chance is sorted out by distance and time.
+    home = F.xxhash64(*[F.floor(x / side) for x in _axes()], F.floor(F.col("slot") / BLOCK_SLOTS))
+    there = spots.select(home.alias("block"), *[F.col(c).alias(f"b_{c}") for c in spots.columns if c != "slot"])
+
+    # Later rows look for earlier ones: in their own slot and the one before.
+    around = spots
+    for name, x in zip("xyz", _axes()):
+        sides = F.array_distinct(F.array(F.floor((x - reach) / side), F.floor((x + reach) / side)))
+        around = around.withColumn(name, F.explode(sides))
+    slots = F.array_distinct(F.array(F.floor((F.col("slot") - 1) / BLOCK_SLOTS), F.floor(F.col("slot") / BLOCK_SLOTS)))
+    around = around.withColumn("t", F.explode(slots))
+    around = around.select(F.xxhash64("x", "y", "z", "t").alias("block"), "lat", "lon", "first", "last", "leader")
+
+    close = (
+        (F.col("leader") != F.col("b_leader"))
+        & (F.col("first") - F.col("b_last") <= max_s)
+        & (F.col("b_first") - F.col("last") <= max_s)
+        & (haversine_km("lat", "lon", "b_lat", "b_lon") <= max_km)
     )
-    targets = cells.select(F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"), "cx", "cy", "cz")
-    pairs = probes.join(targets, ["cx", "cy", "cz"]).select("a_lat", "a_lon", "b_lat", "b_lon")
-    return pairs.where(haversine_km("a_lat", "a_lon", "b_lat", "b_lon") <= max_km)
+    return around.join(there, "block").where(close).select(F.col("leader").alias("a"), F.col("b_leader").alias("b"))
 
 
 def user_links(rows: DataFrame, max_km: float, max_s: int) -> DataFrame:
-    """Distinct ``(u, v)`` with ``u < v`` for linked users, from rows ``user_id, utc_s, lat, lon, rid``."""
-    pairs = close_point_pairs(rows.select("lat", "lon").distinct(), max_km)
-    bucket = F.floor(F.col("utc_s") / BUCKET_SECONDS)
-    src = rows.join(pairs, (rows["lat"] == pairs["a_lat"]) & (rows["lon"] == pairs["a_lon"])).select(
-        "a_lat", "a_lon", "b_lat", "b_lon", bucket.alias("bucket"), "utc_s", "rid", "user_id", F.lit(0).alias("kind")
-    )
-    tgt = rows.join(pairs, (rows["lat"] == pairs["b_lat"]) & (rows["lon"] == pairs["b_lon"]))
-    # A target row also serves the next day's bucket when it lies in the last max_s of its own day.
-    tail = F.when(F.col("utc_s") - bucket * BUCKET_SECONDS >= BUCKET_SECONDS - max_s, F.array(bucket, bucket + 1)).otherwise(
-        F.array(bucket)
-    )
-    tgt = tgt.select(
-        "a_lat", "a_lon", "b_lat", "b_lon", F.explode(tail).alias("bucket"), "utc_s", "rid", "user_id", F.lit(1).alias("kind")
-    )
-    line = src.unionByName(tgt)
-    w = (
-        Window.partitionBy("a_lat", "a_lon", "b_lat", "b_lon", "bucket")
-        .orderBy("utc_s", "rid", "kind")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    target = F.when(F.col("kind") == 1, F.struct(F.col("utc_s").alias("t"), F.col("user_id").alias("u")))
-    prev = line.withColumn("_prev", F.last(target, ignorenulls=True).over(w)).where(F.col("kind") == 0)
-    linked = prev.where(
-        F.col("_prev").isNotNull()
-        & (F.col("utc_s") - F.col("_prev.t") <= max_s)
-        & (F.col("_prev.u") != F.col("user_id"))
+    """Distinct ``(u, v)`` with ``u < v`` whose connected components are those of all linked users.
+
+    ``rows`` has ``user_id``, ``lat``, ``lon`` and the time ``utc_s`` in whole seconds.
+    """
+    chord = 2 * math.sin(min(max_km / EARTH_RADIUS_KM, math.pi) / 2)
+    spots = saved_table(_spots(rows, chord, max_s), "spots")
+    links = spots.select(F.col("user_id").alias("a"), F.col("leader").alias("b")).unionByName(
+        _links_between_spots(spots, chord, max_km, max_s)
     )
-    return linked.select(
-        F.least("user_id", "_prev.u").alias("u"), F.greatest("user_id", "_prev.u").alias("v")
-    ).distinct()
+    return links.where("a != b").select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``user_id, component_id``: the smallest user id reachable over ``(u, v)`` links.
-
-    Labels spread to the minimum over neighbours until nothing changes (at
-    most one round more than the longest shortest path in the graph); each
-    round's labels are checkpointed (or cached when no checkpoint directory
-    is set), so lineage stays short and a lost executor costs one round.
-    """
-    spark = links.sparkSession
-    edges = links.select("u", "v").unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))).cache()
-    labels = edges.select(F.col("u").alias("user_id")).distinct().withColumn("label", F.col("user_id"))
-    while True:
-        offers = edges.join(labels.withColumnRenamed("user_id", "v"), "v").groupBy("u").agg(F.min("label").alias("offer"))
-        updated = labels.join(offers.withColumnRenamed("u", "user_id"), "user_id", "left").select(
-            "user_id", F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        updated = updated.checkpoint() if spark.sparkContext.getCheckpointDir() else updated.cache()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "user_id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels.unpersist()
-        labels = updated
-        if changed == 0:
-            break
-    edges.unpersist()
-    return labels.withColumnRenamed("label", "component_id")
+    """``user_id, component_id``: the smallest user id reachable over ``(u, v)`` links."""
+    found = components.connected_components(links.select(F.col("u").alias("a"), F.col("v").alias("b")))
+    return found.select(F.col("node").alias("user_id"), F.col("component").alias("component_id"))

@@ -307,10 +307,7 @@ def colocated_user_components(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per user with at least one link; ``component_id`` is the
     smallest user id of the component and ``n_users`` its size.
     """
-    usable = _usable(spark, data_dir).select(
-        "user_id", "utc_s", "lat", "lon", F.monotonically_increasing_id().alias("rid")
-    )
-    links = user_links(usable, COLOCATED_KM, COLOCATED_SECONDS)
+    links = user_links(_usable(spark, data_dir), COLOCATED_KM, COLOCATED_SECONDS)
     comps = connected_components(links)
     sizes = comps.groupBy("component_id").agg(F.count(F.lit(1)).alias("n_users"))
     return comps.join(sizes, "component_id").select("user_id", "component_id", "n_users")
