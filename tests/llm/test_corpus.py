@@ -387,6 +387,45 @@ def test_training_shards_hold_every_token_once(spark, docs, texts):
     assert got == want
 
 
+def test_shards_are_exchanged_part_by_part(spark, docs, monkeypatch):
+    """No exchange holds all sequences at once, and what one pass exchanged is dropped before the next."""
+    written, drop = [], token_shards.drop_used_shuffles
+    path = tempfile.mkdtemp() + "/shards"
+
+    def dropped(session):
+        written.append(len([f for f in os.listdir(path) if f.startswith("shard=")]))
+        drop(session)
+
+    monkeypatch.setattr(token_shards, "drop_used_shuffles", dropped)
+    n = token_shards.write_shards(docs, tokenizer_file("byte_bpe_50k.json"), path, length=64, per_shard=50).count()
+    shards = -(-n // 50)
+    assert shards >= token_shards.PASSES > 1
+    assert written == [shards * i // token_shards.PASSES for i in range(1, token_shards.PASSES + 1)]
+    sizes = [sum(os.path.getsize(f"{path}/shard={s}/{f}") for f in os.listdir(f"{path}/shard={s}") if f.startswith("part")) for s in range(shards)]
+    assert sizes == [50 * 129] * (shards - 1) + [(n - 50 * (shards - 1)) * 129]
+
+
+def test_a_column_of_texts_has_the_tokens_of_each_text(monkeypatch):
+    """Random texts of words, white space and special tokens, made up for the test."""
+    monkeypatch.setattr(byte_bpe, "COLUMN_BYTES", 5_000)
+    rng, path = random.Random(4), tokenizer_file("byte_bpe_50k.json")
+    pool = ["a", "the", "\n", "  ", "\t", "<|endoftext|>", "<", "don't", "é", "日本", "x" * 50, "foo,", "\xa0", "\x1c", "12", *" " * 5]
+    texts = ["", "\n", " ", "a \n", "the a " * 20_000, *("".join(rng.choices(pool, k=rng.randint(1, 12))) for _ in range(3_000))]
+    column = byte_bpe.pa.array(["cut off", *texts]).slice(1)
+    got = [b"".join(blocks) for blocks in byte_bpe.codec(path).encode_column(column)]
+    assert got == [np.array(e.ids, "<u4").tobytes() for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert list(byte_bpe.codec(path).encode_column(column.slice(0, 0))) == []
+
+
+def test_words_start_where_the_split_pattern_begins_one():
+    """Random lines of letters, numbers, marks and apostrophes, made up for the test."""
+    rng, pattern = random.Random(3), byte_bpe.regex.compile(byte_bpe.WORDS)
+    pool = [*"ab1'''strevmdl,.", "½", "日", "🙂", "é", "\x1c", "'re", "'ll", "\u0301", "ª"]
+    lines = "".join(rng.choice([" ", ""]) + "".join(rng.choices(pool, k=rng.randint(1, 9))) + "\n" for _ in range(20_000))
+    starts = np.flatnonzero(byte_bpe.word_starts(lines)).tolist()
+    assert [lines[a:b] for a, b in zip(starts, [*starts[1:], len(lines)])] == pattern.findall(lines)
+
+
 def test_empty_tables_and_loose_rows(spark, nothing, loose):
     words, chars = tokenizer_file("word_bpe_49k.json"), tokenizer_file("byte_bpe_50k.json")
     chain = toxicity.fit_chain([], {"toxic": np.empty(0)})

@@ -14,15 +14,17 @@ import codecs
 import hashlib
 import json
 import re
+import sys
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from wayfarer.llm.merges import WordMerger, packed_by_line
+from wayfarer.llm.merges import WordMerger, cut_by_line
 from wayfarer.llm.tables import id_and_text
 
 # Unicode white space, as the split pattern's \s sees it.
@@ -37,6 +39,7 @@ CACHED_UNITS = 400_000
 SHORT = 40  # characters of a unit that is remembered
 BLOCK = 1 << 16  # characters of a text that are encoded at once
 BLOCK_CHARS = 1 << 20  # of text whose new units are merged together
+COLUMN_BYTES = 1 << 21  # of a column of texts whose units are looked up together
 VISIBLE = re.compile(rf"\n?[^{SPACES}]+").fullmatch
 
 
@@ -66,6 +69,41 @@ def sufficient_lookahead(merges: list[tuple[bytes, bytes]]) -> int:
     return most
 
 
+LETTER, NUMBER, OTHER, SPACE, LINE_END = range(5)
+
+
+@lru_cache
+def character_kinds() -> np.ndarray:
+    """What the split pattern takes each character for, by code point."""
+    every = "".join(map(chr, range(sys.maxunicode + 1)))
+    kinds = np.full(len(every), OTHER, np.uint8)
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
+        for run in regex.finditer(pattern, every):
+            kinds[slice(*run.span())] = kind
+    kinds[ord(" ")], kinds[ord("\n")] = SPACE, LINE_END
+    return kinds
+
+
+def word_starts(lines: str) -> np.ndarray:
+    """For each character, whether the split pattern begins a word there.
+
+    Each line ends with a line feed, which counts as a word, and has no white
+    space but one space that it may begin with.
+    """
+    chars = np.frombuffer(lines.encode("utf-32-le"), "<u4")
+    kinds = character_kinds()[chars]
+    before = np.concatenate([[np.uint8(LINE_END)], kinds[:-1]])
+    starts = ((kinds != before) & (before != SPACE)) | (before == LINE_END)
+    # A contraction is a word of its own, unless its apostrophe belongs to the word before.
+    at = np.flatnonzero((chars == ord("'")) & (before != SPACE) & (before != OTHER))
+    one, two = chars[at + 1], chars[np.minimum(at + 2, len(chars) - 1)]
+    short = at[np.isin(one, [ord(c) for c in "stmd"])]
+    long = at[(np.isin(one, [ord("r"), ord("v")]) & (two == ord("e"))) | ((one == ord("l")) & (two == ord("l")))]
+    starts[short + 1] = starts[long + 1] = False
+    starts[short + 2] = starts[long + 3] = True
+    return starts
+
+
 class BytePairCodec:
     """Encoder and decoder of one byte-level vocabulary file."""
 
@@ -93,6 +131,7 @@ class BytePairCodec:
         )
         self.words = regex.compile(WORDS)
         self.stretches = re.compile(STRETCH)
+        self.spaces = frozenset(SPACES)
         self.cache: dict[str, bytes] = {}  # ids of units, with the space before them
         self.line_feed = self.byte_ids[10].to_bytes(4, "little")
 
@@ -157,14 +196,25 @@ class BytePairCodec:
     def learn(self, units: set[str]) -> None:
         """Remember the ids of short units not seen before; all their words are merged together."""
         if len(self.cache) >= CACHED_UNITS:
-            self.cache.clear()
+            self.cache = {u: self.cache[u] for u in units & self.cache.keys()}  # what is met again is likely to come back
         # Units with other white space in them are left to the slower way.
-        fresh = [u for u in units.difference(self.cache) if len(u) <= SHORT and VISIBLE(u)]
-        if fresh:
-            # Without its line feed at the start a unit holds none, so one after each tells where its words end.
-            lines = "\n".join([u[1:] if u[0] == "\n" else " " + u for u in fresh])
-            ids = packed_by_line(self.merge_all, [word.encode() for word in self.words.findall(lines + "\n")])
-            self.cache.update((u, self.line_feed + x if u[0] == "\n" else x) for u, x in zip(fresh, ids))
+        fresh = [u for u in filter(VISIBLE, units.difference(self.cache)) if len(u) <= SHORT]
+        after_space, after_feed = [u for u in fresh if u[0] != "\n"], [u for u in fresh if u[0] == "\n"]
+        # Without its line feed at the start a unit holds none, so one after each tells where its words end.
+        if after_space:
+            self.cache.update(zip(after_space, self._ids_by_line(" " + "\n ".join(after_space) + "\n")))
+        if after_feed:
+            ids = self._ids_by_line("".join(after_feed)[1:] + "\n")
+            self.cache.update(zip(after_feed, [self.line_feed + x for x in ids]))
+
+    def _ids_by_line(self, lines: str) -> list[bytes]:
+        """Packed ids of each line, under the conditions of ``word_starts``."""
+        data = np.frombuffer(lines.encode(), np.uint8)
+        starts = np.flatnonzero((data & 0xC0) != 0x80)[word_starts(lines)]  # continuation bytes begin no character
+        ends, sizes = data[starts] == ord("\n"), np.diff(starts, append=len(data))
+        counts = np.zeros(len(starts), np.int64)
+        counts[~ends], ids = self.merge_all.joined(data[data != ord("\n")], sizes[~ends])
+        return cut_by_line(ids, counts, ends)
 
     def prepared(self, texts: Iterable[str]) -> Iterator[tuple[str, list[str] | None]]:
         """Each text with its units, after learning those of the next BLOCK_CHARS or more together.
@@ -199,6 +249,39 @@ class BytePairCodec:
                 self.learn(set(units))
                 yield self._block_ids(block, units)
 
+    def encode_column(self, texts: pa.Array) -> Iterator[Iterable[bytes]]:
+        """What ``encode`` gives for each text of a column without nulls; the units of many texts are looked up together."""
+        sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+        group = (np.cumsum(sizes) - sizes) // COLUMN_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+        for start, end in zip(cuts, cuts[1:]):
+            if end > start:
+                yield from self._looked_up(texts.slice(start, end - start), sizes[start:end] <= BLOCK)
+
+    def _looked_up(self, texts: pa.Array, plain: np.ndarray) -> Iterator[Iterable[bytes]]:
+        """Ids of texts; those that aren't ``plain`` or hold unusual units are encoded one by one."""
+        for special in self.special:
+            plain = plain & ~pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
+        lines = pc.replace_substring(pc.if_else(pa.array(plain), texts, ""), "\n", " \n")
+        split = pc.split_pattern(lines, " ")
+        units, ends = split.flatten().dictionary_encode(), np.cumsum(pc.list_value_length(split).to_numpy())
+        names = units.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.learn(set(names))
+        ids = pa.array(list(map(self.cache.get, names)), pa.binary()).take(units.indices)
+        # Ids of all units one after the other, and where those of each begin.
+        _, to, packed = ids.buffers()
+        to, packed = np.frombuffer(to, np.int32), memoryview(packed or b"")
+        unknown = np.concatenate([[0], np.cumsum(ids.is_null().to_numpy(zero_copy_only=False))])
+        firsts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+        plain = plain & (unknown[ends] == unknown[firsts + 1])
+        rows = zip(plain.tolist(), units.indices.to_numpy()[firsts].tolist(), to[firsts + 1].tolist(), to[ends].tolist())
+        for i, (known, first, a, b) in enumerate(rows):
+            # No space precedes the first unit, so its ids are others than in the middle of a text.
+            if known and names[first][-1:] not in self.spaces:
+                yield self.stretch_ids(names[first]), packed[a:b]
+            else:
+                yield self.encode(texts[i].as_py())
+
     def _block_ids(self, block: str, units: list[str]) -> bytes:
         """Ids of a text from those of its units, or as a whole where white space of several characters belongs together."""
         first, rest = units[0], units[1:]

@@ -38,10 +38,17 @@ class PairRanks:
         return (h >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
     def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        keys, out = self._keys(left, right), np.full(len(left), NONE)
+        keys, out, asked = self._keys(left, right), np.full(len(left), NONE), slice(None)
         for i, (held, rank) in enumerate(self.tables):
             places = self._places(keys, i)
-            np.copyto(out, rank[places], where=held[places] == keys)
+            there = held[places]
+            found = there == keys
+            out[asked] = np.where(found, rank[places], NONE)
+            # Only a pair whose place is taken by another one can lie in the next table.
+            further = np.flatnonzero(~found & (there != FREE))
+            if not len(further):
+                break
+            keys, asked = keys[further], further if i == 0 else asked[further]
         return out
 
 
@@ -56,22 +63,27 @@ class WordMerger:
         self.byte_ids, self.last_ids = np.array(byte_ids, np.int32), np.array(last_ids, np.int32)
         self.rank = PairRanks(merges[:, :2])
         self.merged = merges[:, 2].astype(np.int32)
+        # Ranks of two bytes; the second has one token inside a word and one at its end.
+        seconds = np.concatenate([self.byte_ids, self.last_ids])
+        self.byte_ranks = self.rank(np.repeat(self.byte_ids, 512), np.tile(seconds, 256))
 
     def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Number of tokens of each word, and the ids of all words in their order; no word may be empty.
+        """Number of tokens of each word, and the ids of all words in their order; no word may be empty."""
+        return self.joined(np.frombuffer(b"".join(words), np.uint8), np.fromiter(map(len, words), np.int64, len(words)))
+
+    def joined(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words given as their bytes, one word after the other, and their sizes.
 
         In every step each word joins its pair of lowest rank; words without
         one are finished and leave.
         """
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        data = np.frombuffer(b"".join(words), np.uint8)
         ids, last = self.byte_ids[data], np.zeros(len(data), bool)
-        ends = np.cumsum(sizes) - 1
+        ends, n_words = np.cumsum(sizes) - 1, len(sizes)
         ids[ends], last[ends] = self.last_ids[data[ends]], True
         ranks = np.full(len(ids), NONE)
-        inner = np.flatnonzero(~last)
-        ranks[inner] = self.rank(ids[inner], ids[inner + 1])
-        names, done = np.arange(len(words)), []
+        ranks[:-1] = self.byte_ranks[(data[:-1].astype(np.int32) << 9) + (last[1:].astype(np.int32) << 8) + data[1:]]
+        ranks[last] = NONE
+        names, done = np.arange(len(sizes)), []
         while len(names):
             best = np.minimum.reduceat(ranks, np.cumsum(sizes) - sizes)
             going = best < NONE
@@ -99,7 +111,7 @@ class WordMerger:
             changed = np.concatenate([at, before])
             changed = changed[~last[changed]]
             ranks[changed] = self.rank(ids[changed], ids[changed + 1])
-        counts = np.zeros(len(words), np.int64)
+        counts = np.zeros(n_words, np.int64)
         for found, lengths, _ in done:
             counts[found] = lengths
         starts = np.cumsum(counts) - counts
@@ -114,6 +126,11 @@ def packed_by_line(merge: WordMerger, parts: list[bytes]) -> list[bytes]:
     ends = np.fromiter((p == b"\n" for p in parts), bool, len(parts))
     counts = np.zeros(len(parts), np.int64)
     counts[~ends], ids = merge([p for p in parts if p != b"\n"])
-    to = (4 * np.cumsum(counts)[ends]).tolist()
+    return cut_by_line(ids, counts, ends)
+
+
+def cut_by_line(ids: np.ndarray, counts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """Packed ids of each line; ``counts`` are the tokens of each part, and ``ends`` marks the parts that end a line."""
+    to = (ids.itemsize * np.cumsum(counts)[ends]).tolist()
     packed = ids.tobytes()
     return [packed[a:b] for a, b in zip([0, *to], to)]

@@ -83,15 +83,20 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the session's shared work folder and read it back.
 
     Cuts the lineage at a table that outlives any executor, so that several
-    later steps can read a result that was costly to compute. Spark drops the
-    shuffle files behind it when the driver collects garbage, which is asked for here.
+    later steps can read a result that was costly to compute. The shuffle files
+    behind it are dropped.
     """
     path = shared_work_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
-    df.sparkSession.sparkContext._jvm.System.gc()
+    drop_used_shuffles(df.sparkSession)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def drop_used_shuffles(spark: SparkSession) -> None:
+    """Free the disk of finished jobs: Spark drops their shuffle files when the driver collects garbage."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file; the folder defaults to the environment variable TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

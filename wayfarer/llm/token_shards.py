@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.llm.byte_bpe import codec
-from wayfarer.llm.tables import id_and_text, saved
+from wayfarer.llm.tables import drop_used_shuffles, id_and_text, saved
 
 SEQUENCES_PER_SHARD = 4_096
+PASSES = 3  # in which shards are written; each shuffles its share of the sequences, so that little of them is on disk twice
 END = "\n"  # the text writer puts one byte after each row, which belongs to the stride
 
 
@@ -63,10 +64,9 @@ def _sequences(path: str, length: int, end_id: int):
             return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds)], ["part", "number", "doc_ids", "ids"])
 
         for batch in batches:
-            texts = own.prepared(text.as_py() for text in batch.column("text"))
-            for doc, (text, units) in zip(batch.column("doc_id").to_pylist(), texts):
+            for doc, blocks in zip(batch.column("doc_id").to_pylist(), own.encode_column(batch.column("text"))):
                 docs.append((doc, len(held)))
-                for block in own.encode(text, units):
+                for block in blocks:
                     held += np.frombuffer(block, "<u4").astype("<u2").tobytes()
                 held += end
                 if len(held) > 512 * width:
@@ -112,29 +112,37 @@ def write_shards(
     total = sum(n for _, n in counts)
     first = dict(zip([p for p, _ in counts], np.cumsum([0, *(n for _, n in counts)]).tolist()))
 
-    def place(batches):
-        for batch in batches:
-            numbers = np.array([first[p] for p in batch.column("part").to_pylist()], np.int64) + batch.column("number").to_numpy()
-            slots = training_order(numbers, total, key)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(slots), pa.array(slots // per_shard), *(batch.column(c) for c in batch.schema.names[2:])],
-                ["slot", "shard", *batch.schema.names[2:]],
-            )
-
-    ordered = lambda columns: made.select("part", "number", *columns).mapInArrow(
-        place, "slot long, shard long" + "".join(f", {f.name} {f.dataType.simpleString()}" for f in made.select(*columns).schema)
-    )
     shards = -(-total // per_shard)
-    (
-        ordered(["ids"])
-        .repartitionById(max(1, shards), F.col("shard").cast("int"))
-        .sortWithinPartitions("shard", "slot")
-        .select("shard", F.col("ids").cast("string").alias("value"))
-        .write.partitionBy("shard")
-        .option("lineSep", END)
-        .text(path)
-    )
-    return ordered(["doc_ids"])
+
+    def ordered(column: str, start: int = 0, end: int = shards) -> DataFrame:
+        """Slot, shard and one column of the sequences in shards from ``start`` to before ``end``."""
+
+        def place(batches):
+            for batch in batches:
+                numbers = np.array([first[p] for p in batch.column("part").to_pylist()], np.int64) + batch.column("number").to_numpy()
+                slots = training_order(numbers, total, key)
+                placed = pa.RecordBatch.from_arrays(
+                    [pa.array(slots), pa.array(slots // per_shard), batch.column(column)], ["slot", "shard", column]
+                )
+                yield placed.filter(pa.array((slots >= start * per_shard) & (slots < end * per_shard)))
+
+        kind = made.schema[column].dataType.simpleString()
+        return made.select("part", "number", column).mapInArrow(place, f"slot long, shard long, {column} {kind}")
+
+    steps = sorted({shards * i // PASSES for i in range(PASSES + 1)})
+    for start, end in zip(steps, steps[1:] or steps):  # without sequences, one empty pass makes the folder
+        (
+            ordered("ids", start, end)
+            .repartitionById(max(1, end - start), (F.col("shard") - start).cast("int"))
+            .sortWithinPartitions("shard", "slot")
+            .select("shard", F.col("ids").cast("string").alias("value"))
+            .write.mode("append" if start else "errorifexists")
+            .partitionBy("shard")
+            .option("lineSep", END)
+            .text(path)
+        )
+        drop_used_shuffles(docs.sparkSession)
+    return ordered("doc_ids")
 
 
 def read_shards(
