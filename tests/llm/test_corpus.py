@@ -9,6 +9,7 @@ import tempfile
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +29,7 @@ from wayfarer.llm import (
     vector_search,
     warc,
 )
-from wayfarer.llm.tables import tokenizer_file
+from wayfarer.llm.tables import returning_memory, tokenizer_file
 
 ODD = "doc_id long, text string, keep_id int, rest string"
 random.seed(11)
@@ -458,3 +459,23 @@ def test_words_merged_together_equal_the_tokenizer():
         library = Tokenizer.from_file(path)
         for text, ids in zip(texts, encode(own), strict=True):
             assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_a_worker_keeps_no_memory_of_finished_batches():
+    def held() -> int:
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    last = []
+
+    def run(batches):
+        for batch in batches:
+            pieces = [bytes(1_000) for _ in range(100_000)]
+            last.append(pieces[-1])  # stays in use behind the others
+            del pieces
+            yield batch
+
+    before = held()
+    batches = (pa.RecordBatch.from_arrays([pa.array([i])], ["doc_id"]) for i in range(3))
+    assert [b["doc_id"][0].as_py() for b in returning_memory(run)(batches)] == [0, 1, 2]
+    assert held() - before < 30_000_000

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.llm.tables import id_and_text
+from wayfarer.llm.tables import id_and_text, returning_memory
 
 SALTS = 32
 
@@ -38,7 +38,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     salts. A text with any number of copies thus meets itself at most ``salts``
     times in the last step.
     """
-    folded = id_and_text(docs, id_col, text_col).mapInArrow(_fold_and_digest, "doc_id long, text string, digest binary")
+    folded = id_and_text(docs, id_col, text_col).mapInArrow(returning_memory(_fold_and_digest), "doc_id long, text string, digest binary")
     winners = (
         folded.withColumn("salt", F.spark_partition_id() % salts)
         .groupBy("digest", "text", "salt")

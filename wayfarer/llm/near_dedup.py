@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.llm.tables import id_and_text, mostly_in, saved
+from wayfarer.llm.tables import id_and_text, mostly_in, returning_memory, saved
 from wayfarer.llm.words import hashes as word_hashes
 from wayfarer.operators.components import connected_components
 
@@ -138,7 +138,9 @@ def _with_shared(seats: DataFrame, texts: DataFrame, size: int) -> DataFrame:
 
     docs = seats.select("doc_id", "component").distinct()
     rows = saved(
-        texts.join(docs, "doc_id").select("doc_id", "component", "text").mapInArrow(run, "doc_id long, component long, shingle long"),
+        texts.join(docs, "doc_id")
+        .select("doc_id", "component", "text")
+        .mapInArrow(returning_memory(run), "doc_id long, component long, shingle long"),
         "shingles",
     )
     common = rows.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
@@ -155,7 +157,7 @@ def _finely_sketched(seats: DataFrame, texts: DataFrame, size: int) -> DataFrame
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sketches, pa.list_(pa.int64()))], ["doc_id", "sketch"])
 
     docs = seats.groupBy("doc_id").agg(F.collect_list("bucket").alias("buckets"))  # one for each band at most
-    sketches = texts.join(docs, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(run, "doc_id long, sketch array<long>")
+    sketches = texts.join(docs, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(returning_memory(run), "doc_id long, sketch array<long>")
     return seats.drop("sketch").join(docs.join(sketches, "doc_id"), "doc_id")
 
 
@@ -189,7 +191,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame, size: int, threshold_pct: int)
                 keep.append(100 * common >= threshold_pct * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return with_texts.select("a", "b", "a_text", "b_text").mapInArrow(run, "a long, b long")
+    return with_texts.select("a", "b", "a_text", "b_text").mapInArrow(returning_memory(run), "a long, b long")
 
 
 def near_duplicates(
@@ -215,7 +217,7 @@ def near_duplicates(
     own = id_and_text(docs, id_col, text_col)
     features = saved(
         own.mapInArrow(
-            _features(shingle_words),
+            returning_memory(_features(shingle_words)),
             "doc_id long, n_shingles long, set_key binary, sketch array<long>, bands array<long>",
         ),
         "signatures",

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from wayfarer.llm.byte_bpe import byte_letters
 from wayfarer.llm.merges import WordMerger, packed_by_line
-from wayfarer.llm.tables import id_and_text, saved
+from wayfarer.llm.tables import id_and_text, returning_memory, saved
 
 PIECES_PER_TASK = 200_000
 CACHED_WORDS = 400_000
@@ -237,12 +237,13 @@ def pack_documents(
     capacity = (tokens, max_documents or tokens, max_attention or tokens**2)
     pieces = saved(
         id_and_text(docs, id_col, text_col).mapInArrow(
-            _pieces(tokenizer_path, end_id, tokens), "doc_id long, piece int, start long, length long, ids_crc32 long"
+            returning_memory(_pieces(tokenizer_path, end_id, tokens)),
+            "doc_id long, piece int, start long, length long, ids_crc32 long",
         ),
         "pieces",
     )
     tasks = max(1, math.ceil(pieces.count() / PIECES_PER_TASK))
     return pieces.repartition(tasks).mapInArrow(
-        _pack(capacity, rule),
+        returning_memory(_pack(capacity, rule)),
         "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long",
     )

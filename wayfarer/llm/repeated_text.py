@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wayfarer.llm.tables import saved, with_row_ids
+from wayfarer.llm.tables import returning_memory, saved, with_row_ids
 
 GRAM = 40  # bytes of an anchor
 SHARD_BYTES = 1_000_000  # of text in one suffix array
@@ -377,12 +377,12 @@ def remove_repeats(
     )
     texts = own.select("row_id", "text")
     anchors = saved(
-        texts.mapInArrow(_anchors(length), "row_id long, anchor long, start long, windows long, times long"),
+        texts.mapInArrow(returning_memory(_anchors(length)), "row_id long, anchor long, start long, windows long, times long"),
         "anchors",
     )
     repeated = anchors.groupBy("anchor").agg(F.sum("times").alias("n")).filter("n > 1").select("anchor")
     runs = anchors.join(repeated, "anchor").groupBy("row_id").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("runs"))
-    regions = saved(texts.join(runs, "row_id").mapInArrow(_regions(length), REGION_SCHEMA), "regions")
+    regions = saved(texts.join(runs, "row_id").mapInArrow(returning_memory(_regions(length)), REGION_SCHEMA), "regions")
 
     contents = saved(
         regions.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row_id", "start")).alias("first")),
@@ -403,7 +403,7 @@ def remove_repeats(
         .repartition("anchor", "shard")
         .sortWithinPartitions("anchor", "shard")
     )
-    found = saved(shards.mapInArrow(_search_shards(length), WINDOW_SCHEMA), "windows")
+    found = saved(shards.mapInArrow(returning_memory(_search_shards(length)), WINDOW_SCHEMA), "windows")
     merged = (
         found.filter("keys is not null")
         .select("anchor", "key_range", "keys", "places")
@@ -418,5 +418,5 @@ def remove_repeats(
     )
     counts = [T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")]
     schema = T.StructType([own.schema["named"], *counts, T.StructField("rest", T.BinaryType())])
-    cut = own.join(spans, "row_id", "left").select("named", "text", "spans").mapInArrow(_cut(length, whole_characters), schema)
+    cut = own.join(spans, "row_id", "left").select("named", "text", "spans").mapInArrow(returning_memory(_cut(length, whole_characters)), schema)
     return cut.select("named.*", "n_bytes", "n_removed", "n_spans", "rest")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +44,31 @@ def with_row_ids(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     return saved(docs.select(F.monotonically_increasing_id().alias("row_id"), whole_row(docs)), "numbered")
 
 
+def returning_memory(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``run``, a function for ``mapInArrow``, giving the memory of finished batches back to the system.
+
+    The C library keeps much of what was freed. Python workers live on between
+    tasks, so each would hold the most that any step before it took.
+    """
+
+    def each(batches):
+        for batch in batches:
+            yield batch
+            del batch
+            _trim_heap()
+
+    def whole(batches):
+        yield from run(each(batches))
+        _trim_heap()
+
+    return whole
+
+
+def _trim_heap() -> None:
+    with suppress(AttributeError, OSError, TypeError):  # only glibc has this call
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 FILTER_BITS = 1 << 25
 
 
@@ -76,7 +104,7 @@ def _by_mark(rows: DataFrame, ids: DataFrame, id_col: str, mark: int) -> DataFra
             hit = (sent.value[at // 64] >> (at % 64)) & 1
             yield batch.select(batch.schema.names[:-1]).filter(pa.array(hit == mark))
 
-    return rows.withColumn("_place", F.coalesce(place, F.lit(0))).mapInArrow(run, rows.schema)
+    return rows.withColumn("_place", F.coalesce(place, F.lit(0))).mapInArrow(returning_memory(run), rows.schema)
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:

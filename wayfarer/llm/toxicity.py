@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.llm.tables import id_and_text, whole_row
+from wayfarer.llm.tables import id_and_text, returning_memory, whole_row
 from wayfarer.llm.words import hashes, plain_words
 
 FEATURES = 1 << 18
@@ -154,7 +154,7 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING
         id_and_text(docs, "doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
         .select(F.col("toxic").cast("int").alias("toxic"), "text")
-        .mapInArrow(run, "toxic int, words array<long>")
+        .mapInArrow(returning_memory(run), "toxic int, words array<long>")
         .toArrow()
     )
     words = [np.asarray(x.values) for x in rows["words"]]
@@ -180,7 +180,7 @@ def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5, catego
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", *names, "rejected"])
 
     schema = ", ".join(["doc_id long", *(f"{n} double" for n in names), "rejected boolean"])
-    return id_and_text(docs, "doc_id", "text").mapInArrow(run, schema)
+    return id_and_text(docs, "doc_id", "text").mapInArrow(returning_memory(run), schema)
 
 
 def drop_toxic(
@@ -195,4 +195,4 @@ def drop_toxic(
             yield batch.filter(pa.array([not len(x) or chain.predict(x)[deciding] < threshold for x in found], pa.bool_()))
 
     rows = docs.select(whole_row(docs), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, rows.schema).select("row.*")
+    return rows.mapInArrow(returning_memory(run), rows.schema).select("row.*")
